@@ -110,3 +110,29 @@ def one_byte_changes(missing: DataFrame, unexpected: DataFrame) -> DataFrame:
         F.hex(F.substring(sv, pos, 1)).alias("sent_byte"),
         F.hex(F.substring(rv, pos, 1)).alias("received_byte"),
     ).drop("__diff", "len")
+
+
+def running_verdict(arrivals: DataFrame) -> DataFrame:
+    """Pending messages of the topic after each arrival, and whether it is verified then.
+
+    ``arrivals`` has ``topic, w, partition, offset, value, at``.  Within a
+    topic arrivals are ordered by time, sent before received, then partition
+    and offset.  After an arrival of weight ``w`` the payload's running net
+    ``n`` changes the topic's pending count by ``|n| - |n - w|``; pending is
+    the running sum of those changes.  Both running sums use the ordered
+    scan, so neither a hot payload nor a hot topic lands in one task.
+    """
+    from ferryline.operators.scan import Scan, ordered_scan
+
+    a = arrivals.withColumn("at_us", F.unix_micros("at")).withColumn(
+        "side_rank", F.when(F.col("w") == SENT, 0).otherwise(1)
+    ).withColumn("w", F.col("w").cast("bigint"))
+    order = ["at_us", "side_rank", "partition", "offset"]
+    net = ordered_scan(a, ["topic", "value"], order, [Scan("sum", "w", "net")])
+    step = net.withColumn("change", (F.abs(F.col("net")) - F.abs(F.col("net") - F.col("w"))).cast("bigint")).drop("value")
+    pending = ordered_scan(step, ["topic"], order, [Scan("sum", "change", "pending")])
+    return pending.select(
+        "topic",
+        F.when(F.col("w") == SENT, F.lit("sent")).otherwise(F.lit("received")).alias("side"),
+        "partition", "offset", "at", "pending", (F.col("pending") == 0).alias("verified"),
+    )

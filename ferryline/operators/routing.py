@@ -8,9 +8,11 @@ column, so one query serves any number of target topics.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,10 @@ from pyspark.sql import types as T
 from ferryline.functions.avro import MESSAGE_SCHEMA, RecordSchema, decode_payload, field_text
 from ferryline.functions.text import is_all_digits, topic_name
 
+# Functions of this module run inside tasks (mapInPandas); ship them by
+# value so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Classes of routing_classes(), one per record.
 ROUTED = "routed"
 DROPPED = "dropped"

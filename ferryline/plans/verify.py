@@ -235,6 +235,12 @@ def text_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- status board
 
+def running_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending count and verdict of the topic after each arrival at the verifier."""
+    tagged = main_tagged(spark, tables_dir, ("timestamp",)).withColumnRenamed("timestamp", "at")
+    return V.running_verdict(tagged)
+
+
 def latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last verdict per declared topic: the time of its last arrival and whether it is verified.
 
