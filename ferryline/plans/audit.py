@@ -118,3 +118,40 @@ def orphan_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("consumer_id", "commits", F.coalesce(F.col("trimmed_match"), F.lit(False)).alias("trimmed_match"))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LOGS = """(SELECT 'source_log' AS log, * FROM source_log UNION ALL SELECT 'target_log' AS log, * FROM target_log)"""
+
+REPEATED_RECORDS_SQL = f"""SELECT log, topic, "partition", "offset", count(*)::BIGINT AS copies,
+  count(DISTINCT ("key", value, "timestamp", timestamp_type)) = 1 AS identical
+FROM {_LOGS} GROUP BY log, topic, "partition", "offset" HAVING count(*) > 1"""
+
+OFFSET_GAPS_SQL = f"""WITH o AS (SELECT DISTINCT log, topic, "partition", "offset" FROM {_LOGS}),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY log, topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT log, topic, "partition", "offset" + 1 AS first_missing, nxt - 1 AS last_missing FROM n WHERE nxt > "offset" + 1
+UNION ALL
+SELECT log, topic, "partition", 0, min("offset") - 1 FROM o GROUP BY log, topic, "partition" HAVING min("offset") > 0"""
+
+TOPIC_CATALOG_SQL = f"""SELECT log, topic, "partition", count(*)::BIGINT AS records, min("offset") AS min_offset,
+  max("offset") AS max_offset, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+  coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes, count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values
+FROM (SELECT DISTINCT log, topic, "partition", "offset", value, "timestamp" FROM {_LOGS}) GROUP BY log, topic, "partition\""""
+
+RESUME_POSITIONS_SQL = """WITH c AS (SELECT *, row_number() OVER (PARTITION BY consumer_id, topic, "partition"
+  ORDER BY committed_at DESC, "offset" DESC) AS k FROM offset_commits),
+e AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM source_log GROUP BY topic, "partition")
+SELECT c.consumer_id, c.topic, c."partition", c."offset" AS position, c.committed_at,
+  coalesce(e.log_end, 0)::BIGINT AS log_end, (coalesce(e.log_end, 0) - c."offset")::BIGINT AS backlog
+FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition" WHERE k = 1"""
+
+OFFSET_REGRESSIONS_SQL = """WITH c AS (SELECT DISTINCT * FROM offset_commits),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY consumer_id, topic, "partition" ORDER BY committed_at, "offset") AS previous_offset FROM c)
+SELECT consumer_id, topic, "partition", committed_at, "offset", previous_offset, previous_offset - "offset" AS replayed
+FROM l WHERE "offset" < previous_offset"""
+
+ORPHAN_COMMITS_SQL = """WITH c AS (SELECT consumer_id, count(*)::BIGINT AS commits FROM (SELECT DISTINCT * FROM offset_commits) GROUP BY consumer_id)
+SELECT consumer_id, commits,
+  regexp_replace(consumer_id, '^\\s+|\\s+$', '', 'g') IN (SELECT consumer_id FROM route_config) AS trimmed_match
+FROM c WHERE consumer_id NOT IN (SELECT consumer_id FROM route_config)"""

@@ -41,3 +41,47 @@ def probe_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with only a read, only a write, or both, per measuring job."""
     return M.unmatched_probes(probes(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_P = "WITH p AS (SELECT DISTINCT * FROM meter_probes)"
+
+PROBE_TOTALS_SQL = f"""{_P} SELECT consumer_id, count(*) FILTER (WHERE kind = 'read')::BIGINT AS reads,
+  count(*) FILTER (WHERE kind = 'written')::BIGINT AS writes,
+  min("at") FILTER (WHERE kind = 'read') AS first_read, max("at") FILTER (WHERE kind = 'written') AS last_write,
+  coalesce(sum(size) FILTER (WHERE kind = 'written'), 0)::BIGINT AS bytes,
+  avg(size) FILTER (WHERE kind = 'written') AS mean_size
+FROM p GROUP BY consumer_id"""
+
+UNMATCHED_PROBES_SQL = f"""{_P}, m AS (SELECT consumer_id, src_topic, src_partition, src_offset,
+  bool_or(kind = 'read') AS r, bool_or(kind = 'written') AS w FROM p GROUP BY ALL)
+SELECT consumer_id, count(*) FILTER (WHERE r AND NOT w)::BIGINT AS read_only,
+  count(*) FILTER (WHERE w AND NOT r)::BIGINT AS write_only, count(*) FILTER (WHERE r AND w)::BIGINT AS both
+FROM m GROUP BY consumer_id"""
+
+_SESSIONS = f"""{_P}, w AS (SELECT *, lag("at") OVER (PARTITION BY consumer_id ORDER BY "at", probe_id) AS prev FROM p WHERE kind = 'written'),
+s AS (SELECT *, max(CASE WHEN prev IS NULL OR epoch_us("at") - epoch_us(prev) > 30000000 THEN "at" END)
+  OVER (PARTITION BY consumer_id ORDER BY "at", probe_id ROWS UNBOUNDED PRECEDING) AS session_start FROM w)"""
+
+IDLE_SESSIONS_SQL = f"""{_SESSIONS} SELECT consumer_id, probe_id, "at", session_start FROM s"""
+
+MEASURE_JOB_SQL = f"""{_SESSIONS},
+r AS (SELECT consumer_id, src_topic, src_partition, src_offset, min("at") AS read_at FROM p WHERE kind = 'read' GROUP BY ALL),
+g AS (SELECT s.consumer_id, session_start, max("at") AS last_write, count(*) AS messages, sum(size) AS bytes,
+  count(size) AS sized, min(read_at) AS first_read
+  FROM s LEFT JOIN r ON s.consumer_id = r.consumer_id AND s.src_topic = r.src_topic
+    AND s.src_partition = r.src_partition AND s.src_offset = r.src_offset GROUP BY s.consumer_id, session_start),
+e AS (SELECT *, epoch_us(last_write) - epoch_us(first_read) AS elapsed_us, bytes / sized AS mean FROM g)
+SELECT consumer_id, session_start, last_write, messages::BIGINT AS messages, coalesce(bytes, 0)::BIGINT AS bytes,
+  first_read, elapsed_us,
+  CASE WHEN elapsed_us > 0 AND mean IS NOT NULL THEN messages / (elapsed_us / 1e6) END AS records_per_s,
+  CASE WHEN elapsed_us > 0 AND mean IS NOT NULL THEN mean * messages / (elapsed_us / 1e6) END AS bytes_per_s
+FROM e"""
+
+CAUGHT_UP_POINTS_SQL = f"""{_P}, b AS (SELECT *,
+  sum(CASE WHEN kind = 'read' THEN 1 ELSE -1 END) OVER o AS balance,
+  sum(CASE WHEN kind = 'written' THEN 1 ELSE 0 END) OVER o AS written
+  FROM p WINDOW o AS (PARTITION BY consumer_id ORDER BY "at", CASE WHEN kind = 'read' THEN 0 ELSE 1 END, probe_id
+    ROWS UNBOUNDED PRECEDING))
+SELECT consumer_id, probe_id, "at", written::BIGINT AS written FROM b WHERE kind = 'written' AND balance = 0"""

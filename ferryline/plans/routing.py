@@ -16,6 +16,7 @@ from ferryline.functions.text import is_all_digits, is_legal_topic_name, topic_n
 from ferryline.operators import routing as R
 from ferryline.operators.joins import join_small
 from ferryline.plans.config import RouteSpec, load_spec, validate_configs
+from ferryline.plans.sql_decode import SENSOR_DECODED_SQL, decoded_sql
 from ferryline.sources.tables import read_commits, read_configs, table_path
 from ferryline.sources.topics import read_log, read_targets, records_once, scan_topic
 
@@ -382,3 +383,92 @@ def config_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "consumer_id", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "target_topic"
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over the tables
+# registered as views under their names; tests compare both.
+
+_S = f"WITH s AS {SENSOR_DECODED_SQL}"
+_DIGITS = "regexp_full_match(route_key, '[0-9]+')"
+
+TOPIC_SCAN_SQL = """SELECT DISTINCT "partition", "offset", "key", value, "timestamp", timestamp_type
+FROM source_log WHERE topic = 'sensor_feed'"""
+
+TARGET_READBACK_SQL = """SELECT DISTINCT topic, "partition", "offset", value, "timestamp"
+FROM target_log WHERE topic IN ('random1', 'random2', 'random3')"""
+
+DECODE_ERRORS_SQL = f"""SELECT topic, "partition", "offset", reason, size
+FROM {decoded_sql('(SELECT DISTINCT topic, "partition", "offset", value FROM source_log)')} WHERE NOT ok"""
+
+VALIDATE_ROUTE_KEY_SQL = f"""{_S} SELECT "partition", "offset", route_key FROM s WHERE ok AND NOT {_DIGITS}"""
+
+ROUTE_OPEN_SQL = f"""{_S} SELECT "partition", "offset", route_key, 'random' || route_key AS target_topic FROM s WHERE ok"""
+
+ROUTE_JOB_SQL = f"""{_S} SELECT "partition" AS src_partition, "offset" AS src_offset,
+  'random' || route_key AS target_topic, value FROM s WHERE ok AND {_DIGITS}"""
+
+ROUTE_CLOSED_JOB_SQL = f"""{_S} SELECT "partition" AS src_partition, "offset" AS src_offset,
+  'random' || route_key AS target_topic, value FROM s WHERE ok AND route_key IN ('1', '2', '3')"""
+
+FILTER_BY_VALUE_SQL = f"""{_S} SELECT "partition", "offset", 'random1' AS topic, value FROM s WHERE ok AND route_key = '1'"""
+
+CLONE_FANOUT_SQL = """SELECT b::VARCHAR AS branch, "partition", "offset", value
+FROM (SELECT DISTINCT "partition", "offset", value FROM source_log WHERE topic = 'sensor_feed') r, range(4) t(b)"""
+
+KEY_DISTRIBUTION_SQL = f"""{_S} SELECT route_key, count(*)::BIGINT AS records, sum(size)::BIGINT AS bytes,
+  count(*) / (SELECT count(*) FROM s WHERE ok) AS share FROM s WHERE ok GROUP BY route_key"""
+
+TOPIC_MESSAGE_STATS_SQL = f"""{_S} SELECT 'random' || route_key AS target_topic, count(*)::BIGINT AS messages,
+  sum(size)::BIGINT AS bytes FROM s WHERE ok AND {_DIGITS} GROUP BY 1"""
+
+HOT_TOPICS_TOP_K_SQL = f"""SELECT row_number() OVER (ORDER BY messages DESC, target_topic)::INTEGER AS rank,
+  target_topic, messages, bytes FROM ({TOPIC_MESSAGE_STATS_SQL}) ORDER BY messages DESC, target_topic LIMIT 10"""
+
+_BOTH = decoded_sql('(SELECT DISTINCT topic, "partition", "offset", value FROM source_log WHERE topic IN (\'sensor_feed\', \'ledger_feed\'))')
+
+ROUTING_ACCOUNTING_SQL = f"""WITH d AS (SELECT topic, size, ok, random_val::INTEGER::VARCHAR AS route_key FROM {_BOTH}),
+c AS (SELECT topic, size, CASE WHEN NOT ok THEN 'malformed' WHEN NOT {_DIGITS} THEN 'bad_key'
+  WHEN (topic = 'sensor_feed' AND route_key IN ('1', '2', '3')) OR (topic = 'ledger_feed' AND route_key IN ('4', '5'))
+  THEN 'routed' ELSE 'dropped' END AS status FROM d)
+SELECT topic, count(*)::BIGINT AS records,
+  count(*) FILTER (WHERE status = 'routed')::BIGINT AS routed,
+  count(*) FILTER (WHERE status = 'dropped')::BIGINT AS dropped,
+  count(*) FILTER (WHERE status = 'bad_key')::BIGINT AS bad_key,
+  count(*) FILTER (WHERE status = 'malformed')::BIGINT AS malformed,
+  coalesce(sum(size) FILTER (WHERE status = 'routed'), 0)::BIGINT AS routed_bytes
+FROM c GROUP BY topic"""
+
+DROPPED_BY_KEY_SQL = f"""{_S} SELECT route_key, count(*)::BIGINT AS records, sum(size)::BIGINT AS bytes
+FROM s WHERE ok AND route_key NOT IN ('1', '2', '3') GROUP BY route_key"""
+
+ROUTE_VS_READBACK_SQL = f"""WITH d AS (SELECT topic, size, random_val::INTEGER::VARCHAR AS route_key FROM {_BOTH} WHERE ok),
+e AS (SELECT CASE WHEN topic = 'sensor_feed' THEN 'random' ELSE 'lane_' END || route_key AS topic,
+  count(*) AS m, sum(size) AS b FROM d WHERE {_DIGITS} GROUP BY 1),
+a AS (SELECT topic, count(*) AS m, coalesce(sum(octet_length(value)), 0) AS b
+  FROM (SELECT DISTINCT topic, "partition", "offset", value FROM target_log) GROUP BY topic)
+SELECT coalesce(e.topic, a.topic) AS topic, coalesce(e.m, 0)::BIGINT AS expected_messages,
+  coalesce(e.b, 0)::BIGINT AS expected_bytes, coalesce(a.m, 0)::BIGINT AS actual_messages,
+  coalesce(a.b, 0)::BIGINT AS actual_bytes FROM e FULL OUTER JOIN a ON e.topic = a.topic"""
+
+RESUME_ROUTE_JOB_SQL = f"""{_S}, p AS (
+  SELECT "partition", "offset" AS position FROM (
+    SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY committed_at DESC, "offset" DESC) AS k
+    FROM offset_commits WHERE consumer_id = 'open_router' AND topic = 'sensor_feed') WHERE k = 1)
+SELECT s."partition" AS src_partition, s."offset" AS src_offset, 'open_' || route_key AS target_topic, value
+FROM s LEFT JOIN p ON s."partition" = p."partition" WHERE ok AND s."offset" >= coalesce(p.position, 0)"""
+
+CONFIG_ROUTE_JOB_SQL = f"""WITH cfg AS (SELECT consumer_id, source_topic, target_prefix, field_name, value_set FROM route_config
+  WHERE field_name IN ('id', 'random', 'data') AND target_prefix IS NOT NULL),
+vals AS (SELECT DISTINCT consumer_id, unnest(string_split(value_set, ',')) AS v FROM cfg WHERE value_set IS NOT NULL),
+r AS (SELECT topic, "partition", "offset", id_val::INTEGER::VARCHAR AS id_text,
+  random_val::INTEGER::VARCHAR AS random_text, data_hex
+  FROM {decoded_sql('(SELECT DISTINCT topic, "partition", "offset", value FROM source_log)')} WHERE ok),
+k AS (SELECT c.consumer_id, c.target_prefix, c.field_name, c.value_set, r.* FROM cfg c JOIN r ON r.topic = c.source_topic)
+SELECT k.consumer_id, "partition" AS src_partition, "offset" AS src_offset, target_prefix || vals.v AS target_topic
+FROM k JOIN vals ON vals.consumer_id = k.consumer_id
+  AND ((field_name = 'id' AND id_text = vals.v) OR (field_name = 'random' AND random_text = vals.v)
+       OR (field_name = 'data' AND data_hex = hex(encode(vals.v))))
+UNION ALL
+SELECT consumer_id, "partition", "offset", target_prefix || CASE WHEN field_name = 'id' THEN id_text ELSE random_text END
+FROM k WHERE value_set IS NULL AND field_name IN ('id', 'random')"""

@@ -17,6 +17,7 @@ from ferryline.functions.text import is_all_digits, status_line, topic_name, utf
 from ferryline.operators import reconcile as V
 from ferryline.operators.joins import join_small
 from ferryline.plans.config import RouteSpec
+from ferryline.plans.sql_decode import SENSOR_DECODED_SQL, decoded_sql
 from ferryline.plans.routing import config_routing_keys, main_spec, source_log, target_log, valid_configs
 from ferryline.sources.topics import read_targets, records_once
 
@@ -258,3 +259,86 @@ def status_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status board rendered as one text line per topic."""
     board = latest_status(spark, tables_dir)
     return board.select("topic", status_line(F.col("topic"), F.col("verified"), F.col("checked_at")).alias("line"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SIDES = f"""WITH s AS {SENSOR_DECODED_SQL},
+sent AS (SELECT 'random' || route_key AS topic, "partition", "offset", value, "timestamp" FROM s
+  WHERE ok AND route_key IN ('1', '2', '3')),
+recv AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM target_log
+  WHERE topic IN ('random1', 'random2', 'random3')),
+tagged AS (SELECT topic, 1 AS w, "partition", "offset", value, "timestamp" FROM sent
+  UNION ALL SELECT topic, -1, "partition", "offset", value, "timestamp" FROM recv),
+counts AS (SELECT topic, value, count(*) FILTER (WHERE w = 1) AS sent, count(*) FILTER (WHERE w = -1) AS received
+  FROM tagged GROUP BY topic, value)"""
+
+TAG_SIDES_SQL = f"""{_SIDES} SELECT topic, w, "partition", "offset", value FROM tagged"""
+
+VERIFY_JOB_SQL = f"""{_SIDES} SELECT topic, sum(sent)::BIGINT AS sent, sum(received)::BIGINT AS received,
+  sum(greatest(sent - received, 0))::BIGINT AS missing, sum(greatest(received - sent, 0))::BIGINT AS unexpected,
+  sum(greatest(sent - received, 0)) = 0 AND sum(greatest(received - sent, 0)) = 0 AS verified
+FROM counts GROUP BY topic"""
+
+VERIFY_PARITY_JOB_SQL = f"""{_SIDES} SELECT topic, sum(sent)::BIGINT AS sent, sum(received)::BIGINT AS received,
+  sum((sent + received) % 2)::BIGINT AS unmatched, sum((sent + received) % 2) = 0 AS verified
+FROM counts GROUP BY topic"""
+
+RECONCILE_MULTISET_SQL = f"""{_SIDES} SELECT topic, value, (sent - received)::BIGINT AS net FROM counts WHERE sent <> received"""
+
+RECONCILE_PARITY_SQL = f"""{_SIDES} SELECT topic, value, (sent + received)::BIGINT AS copies FROM counts
+WHERE (sent + received) % 2 = 1"""
+
+DUPLICATE_DELIVERIES_SQL = f"""{_SIDES} SELECT topic, value, sent::BIGINT AS sent, received::BIGINT AS received,
+  (received - sent)::BIGINT AS extra FROM counts WHERE sent >= 1 AND sent < received"""
+
+PARITY_BLIND_SPOTS_SQL = f"""{_SIDES} SELECT topic, value, sent::BIGINT AS sent, received::BIGINT AS received
+FROM counts WHERE sent <> received AND (sent + received) % 2 = 0"""
+
+LOST_MESSAGES_SQL = f"""{_SIDES} SELECT "partition", "offset", topic AS expected_topic, "timestamp" FROM sent
+WHERE NOT EXISTS (SELECT 1 FROM recv WHERE recv.topic = sent.topic AND recv.value = sent.value)"""
+
+LATEST_STATUS_SQL = f"""{_SIDES} SELECT t.topic, t.checked_at, v.verified FROM
+  (SELECT topic, max("timestamp") AS checked_at FROM tagged GROUP BY topic) t
+  JOIN (SELECT topic, bool_and(sent = received) AS verified FROM counts GROUP BY topic) v ON t.topic = v.topic"""
+
+STATUS_LINES_SQL = f"""SELECT topic, 'Topic ' || topic || ' is ' || CASE WHEN verified THEN ' ' ELSE 'NOT ' END
+  || 'VERIFIED at ' || strftime(timezone('UTC', checked_at), '%Y-%m-%d %H:%M:%S.')
+  || lpad((microsecond(timezone('UTC', checked_at)) % 1000000 // 1000)::VARCHAR, 3, '0') AS line
+FROM ({LATEST_STATUS_SQL})"""
+
+RUNNING_VERDICT_SQL = f"""{_SIDES}, o AS (
+  SELECT *, CASE WHEN w = 1 THEN 0 ELSE 1 END AS side_rank FROM tagged),
+n AS (SELECT *, sum(w) OVER (PARTITION BY topic, value ORDER BY "timestamp", side_rank, "partition", "offset"
+  ROWS UNBOUNDED PRECEDING) AS net FROM o),
+p AS (SELECT *, sum(abs(net) - abs(net - w)) OVER (PARTITION BY topic ORDER BY "timestamp", side_rank, "partition", "offset"
+  ROWS UNBOUNDED PRECEDING) AS pending FROM n)
+SELECT topic, CASE WHEN w = 1 THEN 'sent' ELSE 'received' END AS side, "partition", "offset", "timestamp" AS at,
+  pending::BIGINT AS pending, pending = 0 AS verified FROM p"""
+
+_ALL = f"""WITH d AS (SELECT topic, "partition", "offset", value, random_val::INTEGER::VARCHAR AS route_key
+  FROM {decoded_sql('(SELECT DISTINCT topic, "partition", "offset", value FROM source_log WHERE topic IN (\'sensor_feed\', \'ledger_feed\'))')} WHERE ok),
+tagged AS (SELECT CASE WHEN topic = 'sensor_feed' THEN 'random' ELSE 'lane_' END || route_key AS topic, 1 AS w, value
+  FROM d WHERE regexp_full_match(route_key, '[0-9]+')
+  UNION ALL SELECT topic, -1, value FROM (SELECT DISTINCT topic, "partition", "offset", value FROM target_log)),
+counts AS (SELECT topic, value, count(*) FILTER (WHERE w = 1) AS sent, count(*) FILTER (WHERE w = -1) AS received
+  FROM tagged GROUP BY topic, value)"""
+
+VERIFY_ALL_TOPICS_SQL = f"""{_ALL} SELECT topic, sum(sent)::BIGINT AS sent, sum(received)::BIGINT AS received,
+  sum(greatest(sent - received, 0))::BIGINT AS missing, sum(greatest(received - sent, 0))::BIGINT AS unexpected,
+  sum(greatest(sent - received, 0)) = 0 AND sum(greatest(received - sent, 0)) = 0 AS verified
+FROM counts GROUP BY topic"""
+
+_TARGETS_DECODED = decoded_sql('(SELECT DISTINCT topic, "partition", "offset", value FROM target_log)')
+
+MISROUTED_MESSAGES_SQL = f"""SELECT topic, "partition", "offset", random_val::INTEGER::VARCHAR AS route_key,
+  'random' || random_val::INTEGER::VARCHAR AS expected_topic FROM {_TARGETS_DECODED}
+WHERE ok AND starts_with(topic, 'random') AND topic <> 'random' || random_val::INTEGER::VARCHAR"""
+
+MISROUTE_MATRIX_SQL = f"""SELECT CASE WHEN starts_with(topic, 'random') THEN 'random' ELSE 'lane_' END
+  || random_val::INTEGER::VARCHAR AS expected_topic, topic AS found_topic, count(*)::BIGINT AS records
+FROM {_TARGETS_DECODED} WHERE ok AND (starts_with(topic, 'random') OR starts_with(topic, 'lane_')) GROUP BY 1, 2"""
+
+SOURCE_DUPLICATES_SQL = """SELECT topic, value, count(*)::BIGINT AS copies, count(DISTINCT "partition")::BIGINT AS partitions
+FROM (SELECT DISTINCT topic, "partition", "offset", value FROM source_log WHERE value IS NOT NULL)
+GROUP BY topic, value HAVING count(*) >= 2"""
