@@ -14,7 +14,9 @@ needs neither the spark-avro package nor a Python UDF.  The chain ends in a
 ``Generate`` node (``inline(array(struct(...)))``).  It acts as a fence:
 filters on decoded columns stay above it instead of being pushed down
 through the projections, which would paste the whole decode into every
-predicate that mentions a decoded field.
+predicate that mentions a decoded field.  String fields cross the fence as
+an offset and a length only; their text is cut out in a projection above
+it, which Catalyst drops when a job never reads the field.
 """
 
 from __future__ import annotations
@@ -176,15 +178,23 @@ def decode_payload(
     outs = [ok.alias("ok")]
     for field, kind, i in carried:
         if kind == "int":
-            col = F.col(f"{_TMP}f{i}")
+            outs.append(F.when(ok, F.col(f"{_TMP}f{i}")).alias(field))
         else:
-            raw = F.substring(value, F.col(f"{_TMP}s{i}"), F.col(f"{_TMP}n{i}"))
-            col = F.make_valid_utf8(raw.cast("string"))
-        outs.append(F.when(ok, col).alias(field))
+            # Only the span crosses the fence; the text is cut out above it.
+            outs.append(F.when(ok, F.col(f"{_TMP}s{i}")).alias(f"{_TMP}s{i}"))
+            outs.append(F.col(f"{_TMP}n{i}").alias(f"{_TMP}n{i}"))
     outs.append(F.when(ok, F.col(size) - F.col(pos) + 1).alias("trailing"))
     outs.append(F.col(err).alias("reason"))
     # Generate node as an optimization fence (see module docstring).
-    return cur.select(*[F.col(c) for c in base], F.inline(F.array(F.struct(*outs))))
+    fenced = cur.select(*[F.col(c) for c in base], F.inline(F.array(F.struct(*outs))))
+    decoded = []
+    for field, kind, i in carried:
+        if kind == "int":
+            decoded.append(F.col(field))
+        else:
+            raw = F.substring(value, F.col(f"{_TMP}s{i}"), F.col(f"{_TMP}n{i}"))
+            decoded.append(F.when(F.col("ok"), F.make_valid_utf8(raw.cast("string"))).alias(field))
+    return fenced.select(*[F.col(c) for c in base], "ok", *decoded, "trailing", "reason")
 
 
 def decodable(df: DataFrame, value_col: str = "value", schema: RecordSchema = MESSAGE_SCHEMA) -> DataFrame:
