@@ -23,3 +23,35 @@ def zigzag_varint(n: int) -> bytes:
 def encode(id_: int, random: int, data: str) -> bytes:
     raw = data.encode("utf-8")
     return zigzag_varint(id_) + zigzag_varint(random) + zigzag_varint(len(raw)) + raw
+
+
+def _read_varint(buf: bytes, pos: int) -> tuple[int, int] | None:
+    """Zigzag varint at ``pos``: (value, next position), or None past the end or over five bytes."""
+    raw = 0
+    for i in range(5):
+        if pos + i >= len(buf):
+            return None
+        b = buf[pos + i]
+        raw |= (b & 0x7F) << (7 * i)
+        if b < 0x80:
+            u = raw & 0xFFFFFFFF
+            return (u >> 1) ^ -(u & 1), pos + i + 1
+    return None
+
+
+def decode(payload: bytes | None) -> tuple[int, int, bytes] | None:
+    """(id, random, data bytes) of a payload, or None when it does not decode."""
+    if payload is None:
+        return None
+    fields = []
+    pos = 0
+    for _ in range(3):
+        r = _read_varint(payload, pos)
+        if r is None:
+            return None
+        v, pos = r
+        fields.append(v)
+    n = fields[2]
+    if n < 0 or len(payload) - pos < n:
+        return None
+    return fields[0], fields[1], payload[pos:pos + n]
