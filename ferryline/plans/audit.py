@@ -40,29 +40,39 @@ def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Offsets per block in offset_gaps.  Offsets are unique within a partition,
+# so a block never holds more rows than this, however hot the partition.
+OFFSET_BLOCK = 1 << 20
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str, block: int = OFFSET_BLOCK) -> DataFrame:
     """Every maximal range of missing offsets between 0 and a partition's largest offset.
 
-    A hole starts at a missing offset whose predecessor is present (or at 0)
-    and ends at a missing offset whose successor is present.  Both are found
-    with anti-joins on the record id, which spread evenly however large one
-    partition is; only the few hole boundaries are then paired up, by rank
-    within their partition.
+    Offsets are cut into blocks of ``block`` consecutive values.  Inside a
+    block, a hole lies between an offset and the previous present one; a
+    window per block finds it, and since offsets are unique a block holds at
+    most ``block`` rows, so one busy partition is spread over many tasks.
+    Holes across block edges come from a summary of one row per block
+    (its smallest and largest offset); a partition whose first offset is
+    above 0 has a leading hole.  The log is read once and shuffled once.
     """
     part = ["log", "topic", "partition"]
-    present = _both_logs(spark, tables_dir).select(*part, "offset").distinct()
-    highs = present.groupBy(*part).agg(F.max("offset").alias("high"), F.min("offset").alias("low"))
-    after = present.select(*part, (F.col("offset") + 1).alias("offset"))
-    starts = join_small(after.join(present, [*part, "offset"], "left_anti"), highs, part).where(
-        F.col("offset") < F.col("high")
-    ).select(*part, F.col("offset").alias("edge"))
-    leading = highs.where(F.col("low") > 0).select(*part, F.lit(0).cast("bigint").alias("edge"))
-    before = present.select(*part, (F.col("offset") - 1).alias("offset")).where(F.col("offset") >= 0)
-    ends = before.join(present, [*part, "offset"], "left_anti").select(*part, F.col("offset").alias("edge"))
-    w = Window.partitionBy(*part).orderBy("edge")
-    first = starts.unionByName(leading).withColumn("k", F.row_number().over(w)).withColumnRenamed("edge", "first_missing")
-    last = ends.withColumn("k", F.row_number().over(w)).withColumnRenamed("edge", "last_missing")
-    return first.join(last, [*part, "k"]).select(*part, "first_missing", "last_missing")
+    logs = _both_logs(spark, tables_dir).select(*part, "offset", F.floor(F.col("offset") / block).alias("block"))
+    present = logs.repartition(*part, "block").distinct()
+    in_block = Window.partitionBy(*part, "block").orderBy("offset")
+    prev = present.withColumn("prev", F.lag("offset").over(in_block))
+    inner = prev.where(F.col("offset") - F.col("prev") > 1).select(
+        *part, (F.col("prev") + 1).alias("first_missing"), (F.col("offset") - 1).alias("last_missing")
+    )
+    blocks = present.groupBy(*part, "block").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    prev_high = F.lag("high").over(Window.partitionBy(*part).orderBy("block"))
+    edges = blocks.withColumn("prev_high", prev_high)
+    across = edges.where(F.col("low") - F.coalesce(F.col("prev_high"), F.lit(-1)) > 1).select(
+        *part,
+        (F.coalesce(F.col("prev_high"), F.lit(-1)) + 1).cast("bigint").alias("first_missing"),
+        (F.col("low") - 1).alias("last_missing"),
+    )
+    return inner.unionByName(across)
 
 
 def topic_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +97,7 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     commits = read_commits(spark, table_path(tables_dir, "offset_commits"))
     pos = committed_positions(commits)
     ends = source_log(spark, tables_dir).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
-    joined = join_small(pos, ends, ["topic", "partition"], "left")
+    joined = pos.join(ends, ["topic", "partition"], "left")  # adaptive broadcast, as in offset_gaps
     end = F.coalesce(F.col("log_end"), F.lit(0)).cast("bigint")
     return joined.select(
         "consumer_id", "topic", "partition", "position", "committed_at",

@@ -157,7 +157,8 @@ def test_misrouted_and_altered(spark, tables):
     assert len(altered) == 1
 
 
-def test_offset_gaps(spark, tables):
+@pytest.mark.parametrize("block", [1, 2, 3, 1 << 20])
+def test_offset_gaps(spark, tables, block):
     d, source, target = tables
     expected = Counter()
     for log, rows in (("source_log", source), ("target_log", target)):
@@ -176,7 +177,7 @@ def test_offset_gaps(spark, tables):
                     expected[(log, topic, part, start, prev)] += 1
                     start = prev = o
     expected.pop(next((k for k in expected if k[3] is None), None), None)
-    assert _bag(audit.offset_gaps(spark, d)) == expected
+    assert _bag(audit.offset_gaps(spark, d, block=block)) == expected
     assert expected[("source_log", "sensor_feed", 0, 4, 4)] == 1
     assert expected[("source_log", "sensor_feed", 1, 0, 1)] == 1
 
