@@ -19,7 +19,10 @@ with work spread evenly over ``chunks`` tasks:
    running values for each row.  The carry table is broadcast; its size is
    bounded by the number of chunks, not by the data.
 
-Both passes read the same range exchange, which Spark computes once.
+The sorted chunks are materialised once (see ``materialize``) before the
+two passes, so neither the passes nor the range partitioner's sampling job
+recompute the input, and scans chained one after another stay linear in
+cost instead of re-deriving every earlier scan.
 
 Supported scans, all over non-NULL BIGINT inputs, inclusive of the row:
 ``sum`` (running total), ``max`` (running maximum) and ``lag`` (the
@@ -34,7 +37,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +62,19 @@ class Scan:
             raise ValueError(f"unknown scan {self.kind!r}; use 'sum', 'max' or 'lag'")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a checkpoint folder (the session's ``spark.checkpoint.dir``) the rows
+    are written there and read back: a reliable checkpoint, which survives a
+    lost executor without recomputation.  Without one, the rows are persisted
+    to executor memory and disk instead, and a lost block is recomputed.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _same_group(a: pd.DataFrame, b_row: tuple | None, cols: list[str]) -> bool:
     if b_row is None:
         return False
@@ -142,7 +158,9 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
     if chunks is None:
         chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group + order
-    ranged = df.repartitionByRange(chunks, *keys).withColumn(_CHUNK, F.spark_partition_id())
+    ranged = materialize(
+        df.repartitionByRange(chunks, *keys).withColumn(_CHUNK, F.spark_partition_id()).sortWithinPartitions(*keys)
+    )
     summary_schema = _chunk_summary_schema(df, group, scans)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +186,7 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
             row["__part_" + s.target] = state.values[s.target]
         yield pd.DataFrame([row])
 
-    local = ranged.sortWithinPartitions(*keys)
+    local = ranged.sortWithinPartitions(*keys)  # already sorted; keeps the order explicit
     summary = local.mapInPandas(summarize, summary_schema)
 
     # Combine partial values across chunks.  Groups are contiguous in range
