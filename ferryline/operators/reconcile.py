@@ -136,3 +136,54 @@ def running_verdict(arrivals: DataFrame) -> DataFrame:
         F.when(F.col("w") == SENT, F.lit("sent")).otherwise(F.lit("received")).alias("side"),
         "partition", "offset", "at", "pending", (F.col("pending") == 0).alias("verified"),
     )
+
+
+LATE_AFTER_US = 10 * 60 * 1_000_000  # a delivery slower than ten minutes counts as late
+
+
+def pair_copies(tagged: DataFrame) -> DataFrame:
+    """Pair the k-th sent copy of a payload with its k-th received copy, in time order.
+
+    ``tagged`` has ``topic, w, partition, offset, value, at``.  Copies of one
+    ``(topic, value)`` on one side are ranked by ``(at, partition, offset)``
+    with the ordered scan, so a payload sent or received very many times is
+    spread over many tasks; the two sides are then joined one-to-one on
+    ``(topic, value, rank)``, which never produces more rows than its inputs.
+    The result has one row per copy: ``sent_at`` or ``received_at`` is NULL
+    for a copy without a partner.
+    """
+    from ferryline.operators.scan import Scan, ordered_scan
+
+    a = tagged.select(
+        "topic", "value", F.col("w").cast("int").alias("w"), "partition", "offset",
+        F.unix_micros("at").alias("at_us"), F.lit(1).cast("bigint").alias("one"),
+    )
+    ranked = ordered_scan(a, ["topic", "value", "w"], ["at_us", "partition", "offset"], [Scan("sum", "one", "k")])
+    sent = ranked.where(F.col("w") == SENT).select("topic", "value", "k", F.col("at_us").alias("sent_us"))
+    got = ranked.where(F.col("w") == RECEIVED).select("topic", "value", "k", F.col("at_us").alias("received_us"))
+    return sent.join(got, ["topic", "value", "k"], "full_outer").select(
+        "topic", "k",
+        F.timestamp_micros("sent_us").alias("sent_at"),
+        F.timestamp_micros("received_us").alias("received_at"),
+        ((F.col("received_us") - F.col("sent_us")) / F.lit(1000.0)).alias("latency_ms"),
+    )
+
+
+def latency_summary(pairs: DataFrame, late_after_us: int = LATE_AFTER_US) -> DataFrame:
+    """Per topic: paired and unpaired copies and the delivery latency distribution.
+
+    Percentiles come from ``percentile_approx``, a mergeable sketch with
+    partial aggregation, so no topic's latencies are gathered in one task.
+    """
+    lat = F.col("latency_ms")
+    return pairs.groupBy("topic").agg(
+        F.count(lat).alias("paired"),
+        F.count(F.when(F.col("received_at").isNull(), 1)).alias("unpaired_sent"),
+        F.count(F.when(F.col("sent_at").isNull(), 1)).alias("unpaired_received"),
+        F.avg(lat).alias("mean_ms"),
+        F.percentile_approx(lat, 0.5).alias("p50_ms"),
+        F.percentile_approx(lat, 0.95).alias("p95_ms"),
+        F.percentile_approx(lat, 0.99).alias("p99_ms"),
+        F.max(lat).alias("max_ms"),
+        F.count(F.when(lat > late_after_us / 1000.0, 1)).alias("late"),
+    )

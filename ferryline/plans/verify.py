@@ -234,6 +234,19 @@ def text_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.col("payloads") >= 2).select("topic", "smallest", "payloads", "records")
 
 
+def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per declared topic: how long copies took from the source to the target log.
+
+    The k-th copy of a payload sent to a topic (by source timestamp) is paired
+    with the k-th copy received there (by append time); latency is the
+    difference.  Copies without a partner are counted, not timed.
+    """
+    tagged = main_tagged(spark, tables_dir, ("timestamp",)).withColumnRenamed("timestamp", "at")
+    return V.latency_summary(V.pair_copies(tagged)).select(
+        "topic", "paired", "unpaired_sent", "unpaired_received", "mean_ms", "p50_ms", "p95_ms", "p99_ms", "max_ms", "late"
+    )
+
+
 # ---------------------------------------------------------------- status board
 
 def running_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,3 +209,52 @@ def test_topic_catalog(spark, tables):
         assert r["records"] == len(mine)
         assert r["bytes"] == sum(len(v[4]) for v in mine if v[4] is not None)
         assert r["null_values"] == sum(v[4] is None for v in mine)
+
+
+def test_delivery_latency(spark, tables):
+    d, source, target = tables
+    sent, got = {}, {}
+    for (topic, part, off), r in _once(source).items():
+        dec = decode(r[4]) if topic == "sensor_feed" else None
+        if dec is not None and dec[1] in (1, 2, 3):
+            sent.setdefault((f"random{dec[1]}", r[4]), []).append((r[5], part, off))
+    for (topic, part, off), r in _once(target).items():
+        if topic in ("random1", "random2", "random3"):
+            got.setdefault((topic, r[4]), []).append((r[5], part, off))
+    per_topic = {}
+    for key in set(sent) | set(got):
+        s, g = sorted(sent.get(key, [])), sorted(got.get(key, []))
+        t = per_topic.setdefault(key[0], {"lat": [], "us": 0, "ur": 0})
+        t["lat"] += [(b[0] - a[0]).total_seconds() * 1000 for a, b in zip(s, g)]
+        t["us"] += max(len(s) - len(g), 0)
+        t["ur"] += max(len(g) - len(s), 0)
+    rows = {r["topic"]: r for r in verify.delivery_latency(spark, d).collect()}
+    assert set(rows) == set(per_topic)
+    for topic, t in per_topic.items():
+        r, lat = rows[topic], sorted(t["lat"])
+        assert (r["paired"], r["unpaired_sent"], r["unpaired_received"]) == (len(lat), t["us"], t["ur"])
+        if lat:
+            assert r["max_ms"] == pytest.approx(max(lat))
+            assert r["mean_ms"] == pytest.approx(sum(lat) / len(lat))
+            assert r["p50_ms"] in [pytest.approx(x) for x in lat]
+            assert lat[0] <= r["p50_ms"] <= r["p95_ms"] <= r["p99_ms"] <= lat[-1]
+    # Unpaired copies are exactly what copy-for-copy reconciliation reports.
+    verdict = {r["topic"]: (r["missing"], r["unexpected"]) for r in verify.verify_job(spark, d).collect()}
+    assert {k: (r["unpaired_sent"], r["unpaired_received"]) for k, r in rows.items()} == verdict
+
+
+def test_pair_copies_pairs_in_time_order(spark):
+    from pyspark.sql import functions as F
+
+    from ferryline.operators import reconcile as V
+
+    # Payload "a" sent three times and received twice, late copies first in offset order.
+    rows = [("t", 1, 0, 0, b"a", 10), ("t", 1, 0, 1, b"a", 20), ("t", 1, 0, 2, b"a", 30),
+            ("t", -1, 0, 0, b"a", 25), ("t", -1, 0, 1, b"a", 12), ("t", -1, 0, 2, b"b", 40)]
+    df = spark.createDataFrame(rows, "topic string, w int, partition int, offset long, value binary, s long")
+    df = df.withColumn("at", F.timestamp_seconds("s")).drop("s")
+    pairs = V.pair_copies(df).collect()
+    timed = sorted(r["latency_ms"] for r in pairs if r["latency_ms"] is not None)
+    assert timed == [2000.0, 5000.0]  # 10 -> 12 and 20 -> 25
+    assert sum(r["received_at"] is None for r in pairs) == 1  # the copy sent at 30
+    assert sum(r["sent_at"] is None for r in pairs) == 1  # "b" was never sent
