@@ -77,6 +77,22 @@ def throughput(probes: DataFrame, gap_us: int = IDLE_GAP_US) -> DataFrame:
     )
 
 
+def burst_profile(probes: DataFrame, step_us: int = 1_000_000, gap_us: int = IDLE_GAP_US) -> DataFrame:
+    """Writes and bytes per ``step_us`` interval since the start of each burst.
+
+    The whole-burst rate hides warm-up and tail; this splits every burst into
+    fixed intervals counted from its first write (interval 0 holds writes in
+    ``[start, start + step)``).  It is one aggregation on top of the session
+    assignment, with partial aggregation before the shuffle.
+    """
+    s = sessions(probes, gap_us)
+    step = F.floor((F.col("at_us") - F.unix_micros("session_start")) / F.lit(step_us)).cast("bigint")
+    return s.groupBy("consumer_id", "session_start", step.alias("interval")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+
+
 def probe_order(probes: DataFrame) -> DataFrame:
     """Probes with the meter's order keys: time, reads before writes, probe id."""
     return with_micros(probes).withColumn("kind_rank", F.when(F.col("kind") == READ, 0).otherwise(1))

@@ -33,6 +33,13 @@ def meter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.meter_replay(probes(spark, tables_dir))
 
 
+def burst_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and bytes written in each second of every burst of each measuring job."""
+    return M.burst_profile(probes(spark, tables_dir)).select(
+        "consumer_id", "session_start", "interval", "messages", "bytes"
+    )
+
+
 def probe_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probe counts, extremes and exact mean written size per measuring job."""
     return M.probe_totals(probes(spark, tables_dir))
@@ -66,6 +73,11 @@ s AS (SELECT *, max(CASE WHEN prev IS NULL OR epoch_us("at") - epoch_us(prev) >
 
 IDLE_SESSIONS_SQL = f"""{_SESSIONS} SELECT consumer_id, probe_id, "at", session_start FROM s"""
 
+BURST_PROFILE_SQL = f"""{_SESSIONS} SELECT consumer_id, session_start,
+  floor((epoch_us("at") - epoch_us(session_start)) / 1000000)::BIGINT AS "interval",
+  count(*)::BIGINT AS messages, coalesce(sum(size), 0)::BIGINT AS bytes
+FROM s GROUP BY ALL"""
+
 MEASURE_JOB_SQL = f"""{_SESSIONS},
 r AS (SELECT consumer_id, src_topic, src_partition, src_offset, min("at") AS read_at FROM p WHERE kind = 'read' GROUP BY ALL),
 g AS (SELECT s.consumer_id, session_start, max("at") AS last_write, count(*) AS messages, sum(size) AS bytes,

@@ -49,6 +49,7 @@ CASES = {
     "probe_totals": (metering.probe_totals, metering.PROBE_TOTALS_SQL),
     "unmatched_probes": (metering.unmatched_probes, metering.UNMATCHED_PROBES_SQL),
     "idle_sessions": (metering.idle_sessions, metering.IDLE_SESSIONS_SQL),
+    "burst_profile": (metering.burst_profile, metering.BURST_PROFILE_SQL),
     "measure_job": (metering.measure_job, metering.MEASURE_JOB_SQL),
     "caught_up_points": (metering.caught_up_points, metering.CAUGHT_UP_POINTS_SQL),
 }
