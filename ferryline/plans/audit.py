@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferryline.operators.joins import join_small
+from ferryline.operators.scan import Scan, ordered_scan
 from ferryline.plans.routing import committed_positions, source_log, target_log
 from ferryline.sources.tables import read_commits, read_configs, table_path
 from ferryline.sources.topics import LOG_SCHEMA, RECORD_ID
@@ -116,6 +117,38 @@ def offset_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every commit with the source log's end at that moment and the consumer's lag behind it.
+
+    The log end at a commit is one past the largest offset of the partition
+    among records whose timestamp is not after the commit time (0 when there
+    is none).  Records and commits of a topic partition are merged into one
+    time-ordered sequence, records before commits at equal times, and the
+    running maximum of ``offset + 1`` is read off at each commit.  The
+    ordered scan spreads a busy partition over many tasks and the lookup
+    never pairs commits with records.
+    """
+    none = F.lit(-(2**63))
+    records = source_log(spark, tables_dir).select(
+        "topic", "partition", F.unix_micros("timestamp").alias("at_us"), F.lit(0).alias("kind_rank"),
+        "offset", (F.col("offset") + 1).alias("end"),
+        F.lit(None).cast("string").alias("consumer_id"), F.lit(None).cast("timestamp").alias("committed_at"),
+    ).where(F.col("at_us").isNotNull())
+    commits = read_commits(spark, table_path(tables_dir, "offset_commits")).select(
+        "consumer_id", "topic", "partition", "offset", "committed_at"
+    ).distinct().select(
+        "topic", "partition", F.unix_micros("committed_at").alias("at_us"), F.lit(1).alias("kind_rank"),
+        "offset", none.alias("end"), "consumer_id", "committed_at",
+    )
+    merged = records.unionByName(commits)
+    scanned = ordered_scan(merged, ["topic", "partition"], ["at_us", "kind_rank", "offset"], [Scan("max", "end", "seen_end")])
+    log_end = F.when(F.col("seen_end") > 0, F.col("seen_end")).otherwise(F.lit(0)).cast("bigint")
+    return scanned.where(F.col("kind_rank") == 1).select(
+        "consumer_id", "topic", "partition", "committed_at", F.col("offset").alias("position"),
+        log_end.alias("log_end"), (log_end - F.col("offset")).alias("lag"),
+    )
+
+
 def orphan_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumer ids of the commit log that match no configuration exactly."""
     commits = read_commits(spark, table_path(tables_dir, "offset_commits")).distinct()
@@ -165,3 +198,9 @@ ORPHAN_COMMITS_SQL = """WITH c AS (SELECT consumer_id, count(*)::BIGINT AS commi
 SELECT consumer_id, commits,
   regexp_replace(consumer_id, '^\\s+|\\s+$', '', 'g') IN (SELECT consumer_id FROM route_config) AS trimmed_match
 FROM c WHERE consumer_id NOT IN (SELECT consumer_id FROM route_config)"""
+
+CONSUMER_LAG_HISTORY_SQL = """WITH c AS (SELECT DISTINCT consumer_id, topic, "partition", "offset", committed_at FROM offset_commits),
+e AS (SELECT c.*, coalesce((SELECT max(s."offset") + 1 FROM source_log s WHERE s.topic = c.topic
+  AND s."partition" = c."partition" AND s."timestamp" <= c.committed_at), 0) AS log_end FROM c)
+SELECT consumer_id, topic, "partition", committed_at, "offset" AS position, log_end::BIGINT AS log_end,
+  (log_end - "offset")::BIGINT AS lag FROM e"""

@@ -46,6 +46,7 @@ CASES = {
     "resume_positions": (audit.resume_positions, audit.RESUME_POSITIONS_SQL),
     "offset_regressions": (audit.offset_regressions, audit.OFFSET_REGRESSIONS_SQL),
     "orphan_commits": (audit.orphan_commits, audit.ORPHAN_COMMITS_SQL),
+    "consumer_lag_history": (audit.consumer_lag_history, audit.CONSUMER_LAG_HISTORY_SQL),
     "probe_totals": (metering.probe_totals, metering.PROBE_TOTALS_SQL),
     "unmatched_probes": (metering.unmatched_probes, metering.UNMATCHED_PROBES_SQL),
     "idle_sessions": (metering.idle_sessions, metering.IDLE_SESSIONS_SQL),
