@@ -1,4 +1,4 @@
-"""A reference encoder for the test record, written from the Avro binary encoding rules.
+"""A test-side encoder (and decoder) for the test record, written from the Avro binary encoding rules.
 
 Used only to build payloads in tests: zigzag varints for ints, a varint byte
 length followed by UTF-8 bytes for strings.

@@ -1,4 +1,4 @@
-"""The column-expression Avro decoder against golden payloads and a reference encoder."""
+"""The column-expression Avro decoder against golden payloads and a test-side encoder."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def test_golden_payloads_decode(spark):
         assert (r["id"], r["random"], r["data"], r["trailing"]) == (id_, random, data, 0)
 
 
-def test_reference_encoder_matches_golden_bytes():
+def test_test_encoder_matches_golden_bytes():
     for id_, random, data, h in GOLDEN:
         assert encode(id_, random, data).hex().upper() == h
 
