@@ -5,10 +5,9 @@ restart continues where the last committed micro-batch ended.  Outputs are
 written from ``foreachBatch`` into a folder named by the batch id and
 overwritten on a retry, which makes each batch's effect idempotent: a batch
 that is run again after a failure replaces its own output instead of adding
-to it.  State that must outlive a batch but is not a Spark aggregation (the
-verifier's unmatched payloads, the status board) is kept as versioned
-tables, one version per batch id; a batch reads the latest version below its
-own id.
+to it.  Small tables that a batch rewrites as a whole (the status board, throughput
+reports) are kept as versions, one per batch id; a batch reads the latest
+version below its own id.
 """
 
 from __future__ import annotations
@@ -99,6 +98,14 @@ def read_version(spark: SparkSession, path: str, version: int, schema) -> DataFr
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{VERSION_COL}={version}")
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """True once at least one per-batch output exists under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{BATCH_COL}=") for st in fs.listStatus(hpath))
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All per-batch outputs under ``path`` as one table (without the batch column)."""
     r = spark.read

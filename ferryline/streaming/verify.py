@@ -1,37 +1,52 @@
 """Continuous reconciliation of a source topic with its declared target topics.
 
-Both logs arrive as streams.  The verifier keeps the table of unmatched
-payloads, ``(topic, value, net)`` with ``net`` = sent minus received copies
-so far, and a status board with one row per topic.  Nothing expires: a
-partner that arrives many batches later still cancels its payload.
-
-Spark's streaming aggregation would keep every payload ever seen in its
-state; the verifier instead keeps only the unmatched ones.  Each micro-batch
-adds its arrivals to the previous version of the unmatched table, keeps the
-non-zero sums and writes the result as the version of this batch, together
-with the updated board.  A retried batch recomputes from the same previous
-version and overwrites its own version, so it changes nothing.
+Both logs arrive as streams.  The verifier keeps, in Spark's state store,
+the running net of every unmatched payload, ``net`` = sent minus received
+copies so far, keyed by ``(topic, value)``.  A key whose net returns to zero
+is removed, so the state holds only unmatched payloads, and a micro-batch
+touches only the keys it brings; nothing expires, so a partner that arrives
+many batches later still cancels its payload.
+
+Each micro-batch emits one change ``(topic, value, before, after)`` per key
+it touched.  The changes are appended under their batch id, and the status
+board, one row per topic with its pending count, is updated from them and
+written as the version of this batch.  A retried batch starts again from the
+state of the previous batch and overwrites its own outputs, so it changes
+nothing.  The current unmatched table is the latest change of each key.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ferryline.functions.avro import decode_payload
 from ferryline.functions.text import topic_name
 from ferryline.operators import reconcile as V
 from ferryline.plans.config import RouteSpec
 from ferryline.streaming.common import (
+    has_batches,
     latest_version,
+    read_batches,
     read_log_stream,
     read_version,
     records_once_stream,
+    write_batch,
     write_version,
 )
 
+# The state function runs inside tasks; ship it by value so that executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PENDING_SCHEMA = T.StructType(
     [T.StructField("topic", T.StringType()), T.StructField("value", T.BinaryType()), T.StructField("net", T.LongType())]
 )
@@ -42,6 +57,18 @@ BOARD_SCHEMA = T.StructType(
         T.StructField("verified", T.BooleanType()),
     ]
 )
+BOARD_STATE_SCHEMA = T.StructType(BOARD_SCHEMA.fields + [T.StructField("pending", T.LongType())])
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("before", T.LongType()),
+        T.StructField("after", T.LongType()),
+        T.StructField("at", T.TimestampType()),
+    ]
+)
+_STATE_SCHEMA = T.StructType([T.StructField("net", T.LongType())])
+_BATCH_ID = "batch_id"
 
 
 def arrivals_stream(spark: SparkSession, source_path: str, target_path: str, spec: RouteSpec,
@@ -59,54 +86,83 @@ def arrivals_stream(spark: SparkSession, source_path: str, target_path: str, spe
     return sent.unionByName(received)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, pending_path: str, board_path: str) -> None:
-    """Fold one micro-batch of arrivals into the unmatched table and the status board."""
-    batch = batch.persist()
-    try:
-        _merge(spark, batch, batch_id, pending_path, board_path)
-    finally:
-        batch.unpersist()
-
-
-def _merge(spark: SparkSession, batch: DataFrame, batch_id: int, pending_path: str, board_path: str) -> None:
-    prev_v = latest_version(spark, pending_path, before=batch_id)
-    prev = read_version(spark, pending_path, prev_v, PENDING_SCHEMA) if prev_v is not None else spark.createDataFrame([], PENDING_SCHEMA)
-    arrivals = batch.select("topic", "value", F.col("w").cast("bigint").alias("net"))
-    pending = arrivals.unionByName(prev).groupBy("topic", "value").agg(F.sum("net").alias("net")).where(F.col("net") != 0)
-    pending = pending.persist()
+def fold_payload(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add one payload's arrivals of a batch to its running net; forget it at zero."""
+    before = int(state.get[0]) if state.exists else 0
+    net, last = before, None
+    for pdf in arrivals:
+        net += int(pdf["w"].sum())
+        m = pdf["at"].max()
+        if not pd.isna(m) and (last is None or m > last):
+            last = m
+    if net == 0:
+        if state.exists:
+            state.remove()
+    else:
+        state.update((net,))
+    yield pd.DataFrame({"topic": [key[0]], "value": [key[1]], "before": [before], "after": [net], "at": [last]})
+
+
+def apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, changes_path: str, board_path: str) -> None:
+    """Append one batch's payload changes and fold them into the status board."""
+    changes = changes.persist()
     try:
-        write_version(pending, pending_path, batch_id)
+        write_batch(changes.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")), changes_path, batch_id)
         board_v = latest_version(spark, board_path, before=batch_id)
-        board = read_version(spark, board_path, board_v, BOARD_SCHEMA) if board_v is not None else spark.createDataFrame([], BOARD_SCHEMA)
-        touched = batch.groupBy("topic").agg(F.max("at").alias("batch_at"))
-        open_topics = pending.select("topic").distinct().withColumn("open", F.lit(True))
-        updated = (
-            touched.join(board.select("topic", F.col("checked_at").alias("old_at")), "topic", "left")
-            .join(open_topics, "topic", "left")
-            .select(
-                "topic",
-                F.greatest(F.col("batch_at"), F.col("old_at")).alias("checked_at"),
-                F.col("open").isNull().alias("verified"),
-            )
+        board = (
+            read_version(spark, board_path, board_v, BOARD_STATE_SCHEMA)
+            if board_v is not None
+            else spark.createDataFrame([], BOARD_STATE_SCHEMA)
+        )
+        delta = changes.groupBy("topic").agg(
+            F.sum(F.abs("after") - F.abs("before")).alias("delta"), F.max("at").alias("batch_at")
+        )
+        pending = F.coalesce(F.col("old_pending"), F.lit(0)) + F.col("delta")
+        updated = delta.join(
+            board.select("topic", F.col("checked_at").alias("old_at"), F.col("pending").alias("old_pending")), "topic", "left"
+        ).select(
+            "topic",
+            F.greatest(F.col("batch_at"), F.col("old_at")).alias("checked_at"),
+            (pending == 0).alias("verified"),
+            pending.cast("bigint").alias("pending"),
         )
-        kept = board.join(touched.select("topic"), "topic", "left_anti")
+        kept = board.join(delta.select("topic"), "topic", "left_anti")
         write_version(kept.unionByName(updated), board_path, batch_id)
     finally:
-        pending.unpersist()
+        changes.unpersist()
 
 
 def start_verify_stream(spark: SparkSession, source_path: str, target_path: str, pending_path: str,
                         board_path: str, checkpoint_path: str, spec: RouteSpec,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Reconcile continuously; see the module docstring."""
+    """Reconcile continuously; see the module docstring.
+
+    ``pending_path`` receives the per-batch payload changes (read the
+    unmatched table with :func:`pending_table`), ``board_path`` the board.
+    """
     stream = arrivals_stream(spark, source_path, target_path, spec, max_files_per_trigger)
-    w = stream.writeStream.foreachBatch(lambda b, i: merge_batch(spark, b, i, pending_path, board_path)).option(
-        "checkpointLocation", checkpoint_path
+    changes = stream.groupBy("topic", "value").applyInPandasWithState(
+        fold_payload, CHANGE_SCHEMA, _STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
+    )
+    w = (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: apply_changes(spark, b, i, pending_path, board_path))
+        .option("checkpointLocation", checkpoint_path)
     )
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def pending_table(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The unmatched payloads now: each key's latest change, where its net is not zero."""
+    if not has_batches(spark, changes_path):
+        return spark.createDataFrame([], PENDING_SCHEMA)
+    schema = T.StructType(CHANGE_SCHEMA.fields + [T.StructField(_BATCH_ID, T.LongType())])
+    changes = read_batches(spark, changes_path, schema)
+    latest = changes.groupBy("topic", "value").agg(F.max_by("after", _BATCH_ID).alias("net"))
+    return latest.where(F.col("net") != 0)
+
+
 def current_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest version of a versioned table (empty before the first batch)."""
+    """The newest version of a versioned table such as the board (empty before the first batch)."""
     v = latest_version(spark, path)
     return read_version(spark, path, v, schema) if v is not None else spark.createDataFrame([], schema)
