@@ -107,10 +107,19 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offset_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commits that moved a consumer's position backwards, with the records replayed."""
-    commits = read_commits(spark, table_path(tables_dir, "offset_commits")).distinct()
-    w = Window.partitionBy("consumer_id", "topic", "partition").orderBy("committed_at", "offset")
-    prev = commits.withColumn("previous_offset", F.lag("offset").over(w))
+    """Commits that moved a consumer's position backwards, with the records replayed.
+
+    Each commit is compared with the one before it for the same consumer and
+    partition, in commit-time order; the previous offset comes from the
+    ordered scan, so one busy partition's commit history is split over many
+    tasks instead of one window task.
+    """
+    commits = read_commits(spark, table_path(tables_dir, "offset_commits")).distinct().select(
+        "consumer_id", "topic", "partition", "committed_at", "offset", F.unix_micros("committed_at").alias("at_us")
+    )
+    prev = ordered_scan(
+        commits, ["consumer_id", "topic", "partition"], ["at_us", "offset"], [Scan("lag", "offset", "previous_offset")]
+    )
     return prev.where(F.col("offset") < F.col("previous_offset")).select(
         "consumer_id", "topic", "partition", "committed_at", "offset", "previous_offset",
         (F.col("previous_offset") - F.col("offset")).alias("replayed"),
