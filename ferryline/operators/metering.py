@@ -39,11 +39,10 @@ def sessions(probes: DataFrame, gap_us: int = IDLE_GAP_US) -> DataFrame:
     previous write.
     """
     writes = with_micros(probes.where(F.col("kind") == WRITTEN))
-    prev = ordered_scan(writes, ["consumer_id"], ["at_us", "probe_id"], [Scan("lag", "at_us", "prev_us")])
-    opens = F.col("prev_us").isNull() | (F.col("at_us") - F.col("prev_us") > F.lit(gap_us))
-    flagged = prev.withColumn("open_us", F.when(opens, F.col("at_us")).otherwise(F.lit(_NONE)))
-    started = ordered_scan(flagged, ["consumer_id"], ["at_us", "probe_id"], [Scan("max", "open_us", "session_us")])
-    return started.withColumn("session_start", F.timestamp_micros("session_us")).drop("prev_us", "open_us")
+    started = ordered_scan(
+        writes, ["consumer_id"], ["at_us", "probe_id"], [Scan("session", "at_us", "session_us", gap=gap_us)]
+    )
+    return started.withColumn("session_start", F.timestamp_micros("session_us"))
 
 
 def first_reads(probes: DataFrame) -> DataFrame:

@@ -25,8 +25,11 @@ recompute the input, and scans chained one after another stay linear in
 cost instead of re-deriving every earlier scan.
 
 Supported scans, all over non-NULL BIGINT inputs, inclusive of the row:
-``sum`` (running total), ``max`` (running maximum) and ``lag`` (the
-previous row's value in the group, NULL on a group's first row).
+``sum`` (running total), ``max`` (running maximum), ``lag`` (the
+previous row's value in the group, NULL on a group's first row) and
+``session`` (over a time column: the time of the row that opened the row's
+session, where a row opens one when it is its group's first or comes more
+than ``gap`` after the previous row).
 """
 
 from __future__ import annotations
@@ -56,10 +59,15 @@ class Scan:
     kind: str
     source: str
     target: str
+    gap: int | None = None  # session scans only: the largest gap inside a session
 
     def __post_init__(self) -> None:
-        if self.kind not in ("sum", "max", "lag"):
-            raise ValueError(f"unknown scan {self.kind!r}; use 'sum', 'max' or 'lag'")
+        if self.kind not in ("sum", "max", "lag", "session"):
+            raise ValueError(f"unknown scan {self.kind!r}; use 'sum', 'max', 'lag' or 'session'")
+        if (self.kind == "session") != (self.gap is not None):
+            raise ValueError("a gap is given for session scans, and only for them")
+        if self.gap is not None and self.gap < 0:
+            raise ValueError("the session gap cannot be negative")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -108,12 +116,19 @@ class _State:
         self.values = values
 
 
-def _scan_batch(pdf: pd.DataFrame, group: list[str], scans: Sequence[Scan], state: _State | None):
+def _scan_batch(pdf: pd.DataFrame, group: list[str], scans: Sequence[Scan], state: _State | None,
+                first_unknown: bool = False):
+    """Running values over one sorted batch, continuing ``state`` when the group continues.
+
+    With ``first_unknown`` the batch's first row may continue a session from
+    before the chunk, which is not known yet: it is not taken as a session
+    opener, and rows before the chunk's first known opener get no start.
+    """
     seg = _segments(pdf, group)
     continues = state is not None and _same_group(pdf, state.group, group)
     first = seg == 0
     outs: dict[str, pd.Series] = {}
-    partial: dict[str, int | None] = {}
+    partial: dict = {}
     for s in scans:
         v = pdf[s.source].astype("int64")
         g = v.groupby(seg)
@@ -129,22 +144,58 @@ def _scan_batch(pdf: pd.DataFrame, group: list[str], scans: Sequence[Scan], stat
                 r[first] = np.maximum(r[first], int(state.values[s.target]))
             outs[s.target] = pd.Series(r, index=pdf.index)
             partial[s.target] = int(r[-1])
-        else:
+        elif s.kind == "lag":
             r = g.shift(1).astype("Int64")
             if continues and state.values.get(s.target) is not None:
                 r.iloc[0] = int(state.values[s.target])
             outs[s.target] = r
             partial[s.target] = int(v.iloc[-1])  # the next row's previous value
+        else:
+            prev = g.shift(1).astype("Float64")
+            carried_start = None
+            if continues:
+                prev_at, carried_start = state.values[s.target]
+                prev.iloc[0] = prev_at
+            opens = (prev.isna() | (v.astype("Float64") - prev > s.gap)).to_numpy(dtype=bool)
+            if first_unknown and not continues:
+                opens[0] = False
+            start = pd.Series(np.where(opens, v.to_numpy(dtype="float64"), np.nan), index=pdf.index)
+            start = start.groupby(seg).ffill()
+            if carried_start is not None:
+                start[first] = start[first].fillna(float(carried_start))
+            outs[s.target] = start.round().astype("Int64")
+            last = outs[s.target].iloc[-1]
+            partial[s.target] = (int(v.iloc[-1]), None if pd.isna(last) else int(last))
     last_row = tuple(pdf[c].iloc[-1] for c in group)
     return outs, _State(last_row, partial)
 
 
+def _carried(row: pd.Series, scans: Sequence[Scan]) -> dict:
+    """Running values carried into a chunk, read off its first row's carry columns."""
+
+    def val(name):
+        v = row[name]
+        return None if pd.isna(v) else int(v)
+
+    out = {}
+    for s in scans:
+        if s.kind == "session":
+            out[s.target] = (val("__carryat_" + s.target), val("__carry_" + s.target))
+        else:
+            out[s.target] = val("__carry_" + s.target)
+    return out
+
+
 def _chunk_summary_schema(df: DataFrame, group: list[str], scans: Sequence[Scan]) -> T.StructType:
     fields = [T.StructField(_CHUNK, T.IntegerType(), False)]
     types = {f.name: f.dataType for f in df.schema.fields}
     for prefix in ("__first_", "__last_"):
         fields += [T.StructField(prefix + c, types[c], True) for c in group]
     fields += [T.StructField("__part_" + s.target, T.LongType(), True) for s in scans]
+    for s in scans:
+        if s.kind == "session":
+            fields += [T.StructField("__firstat_" + s.target, T.LongType(), True),
+                       T.StructField("__lastat_" + s.target, T.LongType(), True)]
     return T.StructType(fields)
 
 
@@ -166,6 +217,7 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = None
         first_group = None
+        first_row = None
         chunk = None
         for pdf in batches:
             if len(pdf) == 0:
@@ -174,7 +226,8 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
             chunk = int(pdf[_CHUNK].iloc[0])
             if first_group is None:
                 first_group = tuple(pdf[c].iloc[0] for c in group)
-            _, state = _scan_batch(pdf, group, scans, state)
+                first_row = pdf.iloc[0]
+            _, state = _scan_batch(pdf, group, scans, state, first_unknown=state is None)
         if state is None:
             return
         row = {_CHUNK: chunk}
@@ -183,7 +236,13 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
         for c, v in zip(group, state.group):
             row["__last_" + c] = v
         for s in scans:
-            row["__part_" + s.target] = state.values[s.target]
+            if s.kind == "session":
+                last_at, start = state.values[s.target]
+                row["__part_" + s.target] = start
+                row["__firstat_" + s.target] = int(first_row[s.source])
+                row["__lastat_" + s.target] = last_at
+            else:
+                row["__part_" + s.target] = state.values[s.target]
         yield pd.DataFrame([row])
 
     local = ranged.sortWithinPartitions(*keys)  # already sorted; keeps the order explicit
@@ -193,20 +252,38 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
     # order, so the chunks ending in the same group form one run.
     last_cols = [F.col("__last_" + c) for c in group]
     run = Window.partitionBy(*last_cols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, 0)
+    prev = Window.orderBy(_CHUNK)
     combined = summary
+    # A chunk whose only group is the previous chunk's last group continues it.
+    continued = F.lit(True)
+    for c in group:
+        continued = continued & F.col("__first_" + c).eqNullSafe(F.col("__last_" + c)) & F.lag(
+            "__last_" + c).over(prev).eqNullSafe(F.col("__last_" + c))
+    continued = continued & F.lag(_CHUNK).over(prev).isNotNull()
     for s in scans:
         part = F.col("__part_" + s.target)
         if s.kind == "sum":
             combined = combined.withColumn("__end_" + s.target, F.sum(part).over(run))
         elif s.kind == "max":
             combined = combined.withColumn("__end_" + s.target, F.max(part).over(run))
-        else:
+        elif s.kind == "lag":
             combined = combined.withColumn("__end_" + s.target, part)
-    prev = Window.orderBy(_CHUNK)
+        else:
+            # The chunk's first row opens a session unless it continues the
+            # previous chunk's group within the gap; the start at a chunk's
+            # end is its last opener, else the start carried in.
+            first_at = F.col("__firstat_" + s.target)
+            gap_open = first_at - F.lag("__lastat_" + s.target).over(prev) > F.lit(s.gap)
+            opens = ~continued | gap_open
+            opener = F.coalesce(part, F.when(opens, first_at))
+            combined = combined.withColumn("__open_" + s.target, opener).withColumn(
+                "__end_" + s.target, F.last("__open_" + s.target, ignorenulls=True).over(run)
+            )
     carry = combined.select(
         _CHUNK,
         *[F.lag("__last_" + c).over(prev).alias("__carry_" + c) for c in group],
         *[F.lag("__end_" + s.target).over(prev).alias("__carry_" + s.target) for s in scans],
+        *[F.lag("__lastat_" + s.target).over(prev).alias("__carryat_" + s.target) for s in scans if s.kind == "session"],
         F.lag(F.lit(True)).over(prev).alias("__has_carry"),
     )
 
@@ -222,11 +299,7 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
             pdf = pdf.reset_index(drop=True)
             has_carry = pdf["__has_carry"].iloc[0]
             if state is None and has_carry is not None and not pd.isna(has_carry) and bool(has_carry):
-                state = _State(
-                    tuple(pdf["__carry_" + c].iloc[0] for c in group),
-                    {s.target: (None if pd.isna(pdf["__carry_" + s.target].iloc[0]) else int(pdf["__carry_" + s.target].iloc[0]))
-                     for s in scans},
-                )
+                state = _State(tuple(pdf["__carry_" + c].iloc[0] for c in group), _carried(pdf.iloc[0], scans))
             outs, state = _scan_batch(pdf, group, scans, state)
             res = pdf[base_cols].copy()
             for s in scans:

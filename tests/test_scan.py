@@ -39,3 +39,47 @@ def test_hot_group_is_split_over_chunks(skewed):
 def test_rejects_unknown_scan():
     with pytest.raises(ValueError):
         Scan("median", "v", "x")
+
+
+@pytest.fixture(scope="module")
+def timed(spark):
+    # Times on a coarse grid so that gaps equal to the limit and ties both occur.
+    rnd = random.Random(11)
+    rows, t = [], {"hot": 0, "a": 0, "b": 0}
+    for i in range(5000):
+        g = "hot" if rnd.random() < 0.75 else rnd.choice(["a", "b"])
+        t[g] += rnd.choice([0, 1, 2, 3, 3, 4, 9])
+        rows.append((g, i, t[g]))
+    return spark.createDataFrame(rows, "g string, id long, at long")
+
+
+@pytest.mark.parametrize("chunks", [1, 3, 7, 16])
+@pytest.mark.parametrize("gap", [0, 3])
+def test_session_scan_matches_windows(timed, chunks, gap):
+    got = ordered_scan(timed, ["g"], ["at", "id"], [Scan("session", "at", "start", gap=gap)], chunks)
+    w = Window.partitionBy("g").orderBy("at", "id")
+    prev = F.lag("at").over(w)
+    opens = prev.isNull() | (F.col("at") - prev > gap)
+    flagged = timed.withColumn("o", F.when(opens, F.col("at")))
+    exp = flagged.select("g", "id", "at", F.max("o").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("start"))
+    assert got.count() == timed.count()
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_session_scan_needs_a_gap():
+    with pytest.raises(ValueError):
+        Scan("session", "at", "start")
+    with pytest.raises(ValueError):
+        Scan("sum", "v", "s", gap=3)
+
+
+def test_small_arrow_batches(spark, timed, skewed):
+    """State also carries across Arrow batches inside a chunk, including group changes at a batch edge."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "37")
+    try:
+        test_session_scan_matches_windows(timed, 5, 3)
+        test_matches_windows(skewed, 5)
+    finally:
+        spark.conf.set(key, old)
