@@ -151,6 +151,8 @@ def _scan_batch(pdf: pd.DataFrame, group: list[str], scans: Sequence[Scan], stat
             outs[s.target] = r
             partial[s.target] = int(v.iloc[-1])  # the next row's previous value
         else:
+            # Times (epoch microseconds) pass through float64 to use NaN for
+            # "no start yet"; they are exact below 2**53, past the year 2250.
             prev = g.shift(1).astype("Float64")
             carried_start = None
             if continues:
