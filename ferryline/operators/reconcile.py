@@ -141,31 +141,55 @@ def running_verdict(arrivals: DataFrame) -> DataFrame:
 LATE_AFTER_US = 10 * 60 * 1_000_000  # a delivery slower than ten minutes counts as late
 
 
-def pair_copies(tagged: DataFrame) -> DataFrame:
+def pair_copies(tagged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair the k-th sent copy of a payload with its k-th received copy, in time order.
 
-    ``tagged`` has ``topic, w, partition, offset, value, at``.  Copies of one
-    ``(topic, value)`` on one side are ranked by ``(at, partition, offset)``
-    with the ordered scan, so a payload sent or received very many times is
-    spread over many tasks; the two sides are then joined one-to-one on
-    ``(topic, value, rank)``, which never produces more rows than its inputs.
-    The result has one row per copy: ``sent_at`` or ``received_at`` is NULL
-    for a copy without a partner.
+    ``tagged`` has ``topic, w, partition, offset, value, at`` plus the
+    ``carry`` columns.  Copies of one ``(topic, value)`` on one side are
+    ranked by ``(at, partition, offset)`` with the ordered scan, so a payload
+    sent or received very many times is spread over many tasks; the two sides
+    are then joined one-to-one on ``(topic, value, rank)``, which never
+    produces more rows than its inputs.  The result has one row per copy:
+    ``sent_at`` or ``received_at`` is NULL for a copy without a partner, and
+    each carried column appears as ``sent_<name>`` and ``received_<name>``.
     """
     from ferryline.operators.scan import Scan, ordered_scan
 
+    base = ["topic", "value", "w", "partition", "offset"]
     a = tagged.select(
         "topic", "value", F.col("w").cast("int").alias("w"), "partition", "offset",
-        F.unix_micros("at").alias("at_us"), F.lit(1).cast("bigint").alias("one"),
+        F.unix_micros("at").alias("at_us"), F.lit(1).cast("bigint").alias("one"), *[c for c in carry if c not in base],
     )
     ranked = ordered_scan(a, ["topic", "value", "w"], ["at_us", "partition", "offset"], [Scan("sum", "one", "k")])
-    sent = ranked.where(F.col("w") == SENT).select("topic", "value", "k", F.col("at_us").alias("sent_us"))
-    got = ranked.where(F.col("w") == RECEIVED).select("topic", "value", "k", F.col("at_us").alias("received_us"))
-    return sent.join(got, ["topic", "value", "k"], "full_outer").select(
+
+    def side(w: int, name: str) -> DataFrame:
+        return ranked.where(F.col("w") == w).select(
+            "topic", "value", "k", F.col("at_us").alias(f"{name}_us"), *[F.col(c).alias(f"{name}_{c}") for c in carry]
+        )
+
+    pairs = side(SENT, "sent").join(side(RECEIVED, "received"), ["topic", "value", "k"], "full_outer")
+    return pairs.select(
         "topic", "k",
         F.timestamp_micros("sent_us").alias("sent_at"),
         F.timestamp_micros("received_us").alias("received_at"),
         ((F.col("received_us") - F.col("sent_us")) / F.lit(1000.0)).alias("latency_ms"),
+        *[F.col(f"{n}_{c}") for c in carry for n in ("sent", "received")],
+    )
+
+
+def preservation_summary(pairs: DataFrame) -> DataFrame:
+    """Per topic: paired copies and those whose partition or producer key changed on the way.
+
+    ``pairs`` comes from :func:`pair_copies` carrying ``partition`` and ``key``;
+    keys compare NULL-safely, so a NULL key kept as NULL counts as kept.
+    """
+    paired = F.col("sent_at").isNotNull() & F.col("received_at").isNotNull()
+    moved = paired & ~F.col("sent_partition").eqNullSafe(F.col("received_partition"))
+    rekeyed = paired & ~F.col("sent_key").eqNullSafe(F.col("received_key"))
+    return pairs.groupBy("topic").agg(
+        F.count(F.when(paired, 1)).alias("paired"),
+        F.count(F.when(moved, 1)).alias("partition_changed"),
+        F.count(F.when(rekeyed, 1)).alias("key_changed"),
     )
 
 

@@ -247,6 +247,17 @@ def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def copy_preservation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per declared topic: delivered copies that kept or lost their source partition and key.
+
+    The router promises to keep each message's partition number and producer
+    key; copies are paired as in :func:`delivery_latency` and compared.
+    """
+    tagged = main_tagged(spark, tables_dir, ("timestamp", "key")).withColumnRenamed("timestamp", "at")
+    pairs = V.pair_copies(tagged, ("partition", "key"))
+    return V.preservation_summary(pairs).select("topic", "paired", "partition_changed", "key_changed")
+
+
 # ---------------------------------------------------------------- status board
 
 def running_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -258,3 +258,26 @@ def test_pair_copies_pairs_in_time_order(spark):
     assert timed == [2000.0, 5000.0]  # 10 -> 12 and 20 -> 25
     assert sum(r["received_at"] is None for r in pairs) == 1  # the copy sent at 30
     assert sum(r["sent_at"] is None for r in pairs) == 1  # "b" was never sent
+
+
+def test_copy_preservation(spark, tables):
+    d, source, target = tables
+    sent, got = {}, {}
+    for (topic, part, off), r in _once(source).items():
+        dec = decode(r[4]) if topic == "sensor_feed" else None
+        if dec is not None and dec[1] in (1, 2, 3):
+            sent.setdefault((f"random{dec[1]}", r[4]), []).append((r[5], part, off, r[3]))
+    for (topic, part, off), r in _once(target).items():
+        if topic in ("random1", "random2", "random3"):
+            got.setdefault((topic, r[4]), []).append((r[5], part, off, r[3]))
+    expected = {}
+    for key in set(sent) | set(got):
+        t = expected.setdefault(key[0], [0, 0, 0])
+        for a, b in zip(sorted(sent.get(key, [])), sorted(got.get(key, []))):
+            t[0] += 1
+            t[1] += a[1] != b[1]
+            t[2] += a[3] != b[3]
+    got_rows = {r["topic"]: [r["paired"], r["partition_changed"], r["key_changed"]]
+                for r in verify.copy_preservation(spark, d).collect()}
+    assert got_rows == expected
+    assert sum(v[1] for v in expected.values()) > 0 and sum(v[2] for v in expected.values()) > 0
