@@ -193,6 +193,25 @@ def preservation_summary(pairs: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_hour(pairs: DataFrame) -> DataFrame:
+    """Per topic and hour: copies sent, sent copies never received, and received copies never sent.
+
+    A sent copy counts in the hour it was sent and an unexpected copy in the
+    hour it arrived (hours in UTC), so a burst of losses shows as one hour.
+    """
+    hour_us = F.lit(3_600_000_000)
+
+    def utc_hour(ts: str) -> Column:
+        return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour_us) * hour_us)
+
+    hour = F.coalesce(utc_hour("sent_at"), utc_hour("received_at"))
+    return pairs.groupBy("topic", hour.alias("hour")).agg(
+        F.count("sent_at").alias("sent"),
+        F.count(F.when(F.col("received_at").isNull(), 1)).alias("missing"),
+        F.count(F.when(F.col("sent_at").isNull(), 1)).alias("unexpected"),
+    )
+
+
 def latency_summary(pairs: DataFrame, late_after_us: int = LATE_AFTER_US) -> DataFrame:
     """Per topic: paired and unpaired copies and the delivery latency distribution.
 

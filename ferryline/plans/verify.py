@@ -258,6 +258,16 @@ def copy_preservation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.preservation_summary(pairs).select("topic", "paired", "partition_changed", "key_changed")
 
 
+def loss_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per declared topic and hour: messages sent, missing and unexpected.
+
+    Copies are paired as in :func:`delivery_latency`; a missing copy falls in
+    the hour it was sent, an unexpected one in the hour it arrived.
+    """
+    tagged = main_tagged(spark, tables_dir, ("timestamp",)).withColumnRenamed("timestamp", "at")
+    return V.losses_by_hour(V.pair_copies(tagged)).select("topic", "hour", "sent", "missing", "unexpected")
+
+
 # ---------------------------------------------------------------- status board
 
 def running_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:

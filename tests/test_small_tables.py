@@ -281,3 +281,36 @@ def test_copy_preservation(spark, tables):
                 for r in verify.copy_preservation(spark, d).collect()}
     assert got_rows == expected
     assert sum(v[1] for v in expected.values()) > 0 and sum(v[2] for v in expected.values()) > 0
+
+
+def test_loss_by_hour(spark, tables):
+    d, source, target = tables
+    sent, got = {}, {}
+    for (topic, part, off), r in _once(source).items():
+        dec = decode(r[4]) if topic == "sensor_feed" else None
+        if dec is not None and dec[1] in (1, 2, 3):
+            sent.setdefault((f"random{dec[1]}", r[4]), []).append((r[5], part, off))
+    for (topic, part, off), r in _once(target).items():
+        if topic in ("random1", "random2", "random3"):
+            got.setdefault((topic, r[4]), []).append((r[5], part, off))
+    expected = Counter()
+    for key in set(sent) | set(got):
+        s, g = sorted(sent.get(key, [])), sorted(got.get(key, []))
+        for i in range(max(len(s), len(g))):
+            at = (s[i] if i < len(s) else g[i])[0].replace(minute=0, second=0, microsecond=0)
+            expected[(key[0], at, "sent")] += i < len(s)
+            expected[(key[0], at, "missing")] += i < len(s) and i >= len(g)
+            expected[(key[0], at, "unexpected")] += i >= len(s)
+    rows = spark_rows_by_hour(verify.loss_by_hour(spark, d))
+    assert rows == {k: v for k, v in expected.items() if v or k[2] == "sent"}
+    assert sum(v for k, v in expected.items() if k[2] == "missing") > 0
+
+
+def spark_rows_by_hour(df):
+    out = {}
+    for r in df.collect():
+        hour = r["hour"].replace(tzinfo=None) if r["hour"].tzinfo else r["hour"]
+        for c in ("sent", "missing", "unexpected"):
+            if r[c] or c == "sent":
+                out[(r["topic"], hour, c)] = r[c]
+    return out
