@@ -116,6 +116,22 @@ def route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _routed_output(route_classes(spark, tables_dir, main_spec(spark, tables_dir).as_open(), digit_check=True))
 
 
+def target_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per routed target topic: partitions used, records, and the busiest partition's share.
+
+    Routed copies keep their source partition number, so this shows how a
+    hot key's topic loads its partitions.  Two aggregations, the first with
+    map-side partial counts, so a hot topic never gathers in one task.
+    """
+    routed = route_job(spark, tables_dir).select("target_topic", "src_partition")
+    per_part = routed.groupBy("target_topic", "src_partition").agg(F.count(F.lit(1)).alias("n"))
+    return per_part.groupBy("target_topic").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("n").cast("bigint").alias("records"),
+        F.max("n").alias("busiest_records"),
+    ).withColumn("busiest_share", F.col("busiest_records") / F.col("records"))
+
+
 def route_job_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the route job refuses: undecodable payloads and non-digit keys."""
     classes = route_classes(spark, tables_dir, main_spec(spark, tables_dir).as_open(), digit_check=True)
@@ -408,6 +424,11 @@ ROUTE_OPEN_SQL = f"""{_S} SELECT "partition", "offset", route_key, 'random' || r
 ROUTE_JOB_SQL = f"""{_S} SELECT "partition" AS src_partition, "offset" AS src_offset,
   'random' || route_key AS target_topic, value FROM s WHERE ok AND {_DIGITS}"""
 
+TARGET_PARTITION_SKEW_SQL = f"""WITH r AS ({ROUTE_JOB_SQL}),
+p AS (SELECT target_topic, src_partition, count(*) AS n FROM r GROUP BY ALL)
+SELECT target_topic, count(*)::BIGINT AS partitions, sum(n)::BIGINT AS records, max(n)::BIGINT AS busiest_records,
+  max(n) / sum(n) AS busiest_share FROM p GROUP BY target_topic"""
+
 ROUTE_CLOSED_JOB_SQL = f"""{_S} SELECT "partition" AS src_partition, "offset" AS src_offset,
   'random' || route_key AS target_topic, value FROM s WHERE ok AND route_key IN ('1', '2', '3')"""
 

@@ -14,6 +14,7 @@ CASES = {
     "validate_route_key": (routing.validate_route_key, routing.VALIDATE_ROUTE_KEY_SQL),
     "route_open": (routing.route_open, routing.ROUTE_OPEN_SQL),
     "route_job": (routing.route_job, routing.ROUTE_JOB_SQL),
+    "target_partition_skew": (routing.target_partition_skew, routing.TARGET_PARTITION_SKEW_SQL),
     "route_closed_job": (routing.route_closed_job, routing.ROUTE_CLOSED_JOB_SQL),
     "filter_by_value": (routing.filter_by_value, routing.FILTER_BY_VALUE_SQL),
     "clone_fanout": (routing.clone_fanout, routing.CLONE_FANOUT_SQL),
