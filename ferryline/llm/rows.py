@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +37,27 @@ def unpacked(df: DataFrame, columns: list[str], **own: Column) -> DataFrame:
     return df.select(*kept, *[c.alias(k) for k, c in own.items()])
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder and read from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, the one of ``spark.checkpoint.dir``, which every machine of a cluster shares.
 
-    The folder is the one of ``spark.checkpoint.dir``, which every machine of a
-    cluster shares, so a lost executor costs nothing.  Only a session on a single
-    machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read from there, so a lost executor costs nothing."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, as a compressed Parquet table: for large tables that are read several times."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
