@@ -88,12 +88,14 @@ def _steps(a: np.ndarray, b: np.ndarray, at: int, other: int) -> np.ndarray:
 
 def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], least: int) -> list[tuple[int, int, int, int, float]]:
     """Passages along a chain: (start, end) in ``a`` and ``b``, and the share of words that agree."""
+    # Between matches at the same distance there is no gap to place.
+    chain = [chain[0], *(m for last, m in zip(chain, chain[1:], strict=False) if m[0] - m[1] != last[0] - last[1])]
     lead = min(*chain[0], MARGIN)
     (x, y), rows = (chain[0][0] - lead, chain[0][1] - lead), []
     for next_x, next_y in chain:
         rows.append(_steps(a[x:next_x], b[y:next_y], x, y))
         x, y = next_x, next_y
-    tail = min(len(a) - x, len(b) - y, SEED_WORDS + MARGIN)
+    tail = min(len(a) - x, len(b) - y)
     steps = np.concatenate([*rows, _steps(a[x:x + tail], b[y:y + tail], x, y)])
 
     same = np.concatenate([[0], steps[:, 2], [0]])
@@ -132,9 +134,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def of_texts(batches):
         for batch in batches:
-            for doc, values in zip(batch["id"], batch["words"], strict=True):
-                seed, at = seeds(np.asarray(values, np.int64))
-                yield pd.DataFrame({"id": doc, "seed": seed, "at": at.astype(np.int32)})
+            found = [seeds(np.asarray(values, np.int64)) for values in batch["words"]]
+            seed, at = (np.concatenate([np.empty(0, np.int64), *part]) for part in ([f[0] for f in found], [f[1] for f in found]))
+            ids = batch["id"].repeat([len(f[0]) for f in found])
+            yield pd.DataFrame({"id": ids.to_numpy(), "seed": seed, "at": at.astype(np.int32)})
 
     hashed = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
     all_seeds = written(texts.select("id", hashed.alias("words")).mapInPandas(of_texts, f"id {id_type}, seed bigint, at int"))
