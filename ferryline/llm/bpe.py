@@ -10,6 +10,7 @@ since no token reaches over a space; the ids then equal those of the whole text.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -22,7 +23,8 @@ from tokenizers import Tokenizer
 from ferryline.llm.rows import column, packed, table, unpacked
 
 MEAN_CHUNK, LEAST_CHUNK = 512, 64  # characters
-KEPT_CHUNKS, KEPT_PIECES = 100_000, 500_000
+KEPT_CHUNKS, KEPT_PIECES = 20_000, 200_000
+TEXTS_AT_ONCE = 250  # so that a worker holds few texts as Python objects
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -48,26 +50,28 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunks: dict[str, tuple[str, list[int], str] | None] = {}
-        self.pieces: dict[str, list[int]] = {"": []}
+        self.chunks: dict[str, tuple[str, array, str] | None] = {}
+        self.pieces: dict[str, array] = {"": array("i")}
 
     def learn(self, pieces: set[str]) -> None:
-        new = list(pieces - self.pieces.keys())
-        self.pieces.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        new = [p for p in pieces if p not in self.pieces]
+        self.pieces.update(zip(new, (array("i", e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.chunks) > KEPT_CHUNKS:
             self.chunks.clear()
         if len(self.pieces) > KEPT_PIECES:
-            self.pieces = {"": []}
+            self.pieces = {"": array("i")}
         cut = []
         for text in texts:
             ends = chunk_ends(text)
             cut.append([text[a:b] for a, b in zip([0, *ends], ends, strict=False)])
-        new = {c: c.replace("\n", " ").split(" ") for c in {c for chunks in cut for c in chunks} - self.chunks.keys()}
+        new = {c: c.replace("\n", " ").split(" ") for c in {c for chunks in cut for c in chunks if c not in self.chunks}}
         self.learn({p for pieces in new.values() for p in pieces[1:-1]})
         for chunk, pieces in new.items():
-            inner = [i for p in pieces[1:-1] for i in self.pieces[p]]
+            inner = array("i")
+            for piece in pieces[1:-1]:
+                inner += self.pieces[piece]
             self.chunks[chunk] = (pieces[0], inner, pieces[-1]) if len(pieces) > 1 else None
 
         joined = []  # of each text: pieces around the cuts, and the ids between them
@@ -79,9 +83,9 @@ class ChunkEncoder:
                 else:
                     parts.append(("".join([*open_piece, known[0]]), known[1]))
                     open_piece = [known[2]]
-            joined.append([*parts, ("".join(open_piece), [])])
+            joined.append([*parts, ("".join(open_piece), array("i"))])
         self.learn({piece for parts in joined for piece, _ in parts})
-        return [np.array([i for piece, inner in parts for ids in (self.pieces[piece], inner) for i in ids], np.int32) for parts in joined]
+        return [np.frombuffer(b"".join(ids for piece, inner in parts for ids in (self.pieces[piece], inner)), np.int32) for parts in joined]
 
 
 @lru_cache(maxsize=2)
@@ -94,7 +98,9 @@ def encoded(text: Column, vocabulary: str) -> Column:
     """Token ids of a text, without special tokens around it; none for a null or empty text."""
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_encoder(vocabulary).encode(texts.fillna("").tolist()), dtype=object)
+        encoder = _encoder(vocabulary)
+        parts = (texts.iloc[i:i + TEXTS_AT_ONCE].fillna("").tolist() for i in range(0, len(texts), TEXTS_AT_ONCE))
+        return pd.Series([ids for part in parts for ids in encoder.encode(part)], dtype=object)
 
     return encode(text)
 
@@ -103,8 +109,8 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     """The text of token ids, special tokens included; empty for none."""
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        lists = [[] if i is None else i.tolist() for i in ids]
-        return pd.Series(_encoder(vocabulary).tokenizer.decode_batch(lists, skip_special_tokens=False), dtype=object)
+        tokenizer = _encoder(vocabulary).tokenizer
+        return ids.map(lambda i: tokenizer.decode([] if i is None else i.tolist(), skip_special_tokens=False))
 
     return decode(ids)
 

@@ -144,13 +144,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = all_seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
     shared = written(shared.where("first.id <> last").select("seed", F.col("first.id").alias("other"), F.col("first.at").alias("other_at")))
 
-    @F.pandas_udf("array<array<struct<here:int,there:int>>>")
+    @F.pandas_udf("array<array<bigint>>")
     def chained(matches: pd.Series) -> pd.Series:
-        return matches.map(lambda m: [[{"here": x, "there": y} for x, y in c] for c in chains([(p["here"], p["there"]) for p in m])])
+        def of(packed: np.ndarray) -> list[np.ndarray]:
+            found = chains(list(zip((packed >> 32).tolist(), (packed & 0xFFFFFFFF).tolist(), strict=True)))
+            return [np.array([x << 32 | y for x, y in chain]) for chain in found]
+        return matches.map(of)
 
+    # Both places of a match in one number, which takes workers far less memory than a struct.
+    both_places = F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("other_at").cast("long"))
     pairs = (
         all_seeds.join(shared, "seed").where("id > other")
-        .groupBy("id", "other").agg(F.collect_list(F.struct(F.col("at").alias("here"), F.col("other_at").alias("there"))).alias("matches"))
+        .groupBy("id", "other").agg(F.collect_list(both_places).alias("matches"))
     )
     found = written(pairs.select("id", "other", F.explode_outer(chained("matches")).alias("chain")).where("chain is not null"))
 
@@ -158,11 +163,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     named = written(found.select("id").union(found.select("other")).distinct())
     wanted = join_small(texts, named, ["id"], "left_semi", ID_BROADCAST_ROWS).groupBy("id").agg(F.max("text").alias("text"))
     wanted = written(wanted)
-    first, last = F.get("chain", F.lit(0)), F.element_at("chain", -1)
 
     def stretch(place: str):
-        start = F.greatest(first[place] - MARGIN, F.lit(0))
-        return start.alias(f"{place}_from"), F.slice(F.col(place), start + 1, last[place] - start + SEED_WORDS + MARGIN).alias(place)
+        ends = [F.get("chain", F.lit(0)), F.element_at("chain", -1)]
+        first, last = ((F.shiftright(e, 32) if place == "here" else e.bitwiseAND(F.lit(0xFFFFFFFF))).cast("int") for e in ends)
+        start = F.greatest(first - MARGIN, F.lit(0))
+        return start.alias(f"{place}_from"), F.slice(F.col(place), start + 1, last - start + SEED_WORDS + MARGIN).alias(place)
 
     short = F.transform(words(F.col("text")), lambda w: F.hash(w))
     here = wanted.select("id", short.alias("here"))
@@ -175,7 +181,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                chain = [(c["here"] - r.here_from, c["there"] - r.there_from) for c in r.chain]
+                chain = [((c >> 32) - r.here_from, (c & 0xFFFFFFFF) - r.there_from) for c in r.chain.tolist()]
                 for a, b, c, d, share in align(np.asarray(r.here), np.asarray(r.there), chain, min_words):
                     rows.append((r.id, a + r.here_from, b + r.here_from, r.other, c + r.there_from, d + r.there_from, share))
             yield pd.DataFrame(rows, columns=names)
