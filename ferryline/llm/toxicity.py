@@ -25,7 +25,7 @@ STEMS = (6, 5, 4)  # letters of word beginnings that stand in for unknown words
 TOXIC_SHARE = 0.1  # of the words in a toxic passage that are toxic themselves
 LEAST_Z = 3.0
 MOST_TOKENS = 50_000
-MOST_EVIDENCE = 30.0
+LEAST_EVIDENCE, MOST_EVIDENCE = -10.0, 30.0
 REMEMBERED_WORDS = 500_000
 TOXIC_FROM = 0.3
 
@@ -81,9 +81,11 @@ def segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
 
 def evidence(n_words: int, found: list[tuple[int, int, float]]) -> float:
     """Minus the logarithm of how many such segments chance would bring in a text of this length."""
-    best = max((s for *_, s in found), default=0.0)
-    total = best + math.log(sum(math.exp(s - best) for *_, s in found)) if found else 0.0
-    return min(total - math.log(n_words + 1), MOST_EVIDENCE)
+    if not found:
+        return LEAST_EVIDENCE
+    best = max(s for *_, s in found)
+    total = best + math.log(sum(math.exp(s - best) for *_, s in found))
+    return min(max(total - math.log(n_words + 1), LEAST_EVIDENCE), MOST_EVIDENCE)
 
 
 def toxic_passages(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
