@@ -133,7 +133,7 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     Each input partition deals its rows round-robin, starting where the
     partitions before it stopped; the starting points come from per-partition
     row counts (one row per partition, broadcast).  Rows are then moved with
-    a shuffle on the assigned task, so the tasks really receive those rows.
+    a shuffle that sends each row to the partition of its task number.
     """
     if n < 1:
         raise ValueError("rebalance needs at least one task")
@@ -158,4 +158,4 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
             yield pdf
 
     dealt = joined.mapInPandas(deal, schema).drop(pid, "__start")
-    return dealt.repartition(n, "task")
+    return dealt.repartitionById(n, F.col("task"))

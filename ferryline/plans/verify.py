@@ -97,7 +97,7 @@ def lost_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sent records whose payload never appears in their expected topic."""
     spec = main_spec(spark, tables_dir)
     sent = sent_side(spark, tables_dir, spec, ("timestamp",))
-    seen = received_side(spark, tables_dir, spec.target_topics).select("topic", "value")
+    seen = received_side(spark, tables_dir, spec.target_topics).select("topic", "value").distinct()
     lost = sent.join(seen, ["topic", "value"], "left_anti")
     return lost.select("partition", "offset", F.col("topic").alias("expected_topic"), "timestamp")
 
@@ -188,16 +188,21 @@ def altered_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Pairs each corrupted arrival with the source record it most likely came
     from, which tells corruption apart from a loss plus an unrelated arrival.
-    Only payloads left unmatched by copy-for-copy reconciliation take part.
+    Only payloads left unmatched by copy-for-copy reconciliation take part, of
+    every target topic of both sources.  An arrival gets one source record: of the
+    same partition if there is one, then the earliest.
     """
-    tagged = main_tagged(spark, tables_dir)
+    tagged = all_topics_tagged(spark, tables_dir)
     counts = V.payload_counts(tagged)
     missing = counts.where(F.col("sent") > F.col("received")).select("topic", "value")
     unexpected = counts.where(F.col("received") > F.col("sent")).select("topic", "value")
     sent = tagged.where(F.col("w") == V.SENT).join(missing, ["topic", "value"], "left_semi").select("topic", "partition", "offset", "value")
     got = tagged.where(F.col("w") == V.RECEIVED).join(unexpected, ["topic", "value"], "left_semi").select("topic", "partition", "offset", "value")
     pairs = V.one_byte_changes(sent, got)
-    return pairs.select(
+    rank = F.struct(F.col("sent_partition") != F.col("received_partition"), "sent_partition", "sent_offset")
+    arrival = ["topic", "received_partition", "received_offset"]
+    best = pairs.groupBy(*arrival).agg(F.min_by(F.struct(*[c for c in pairs.columns if c not in arrival]), rank).alias("pair"))
+    return best.select(*arrival, "pair.*").select(
         "topic",
         F.col("received_partition").alias("partition"),
         F.col("received_offset").alias("offset"),

@@ -97,7 +97,7 @@ def live_report(timings: DataFrame, gap_us: int = M.IDLE_GAP_US) -> DataFrame:
     """Bursts of micro-batches split where writes are more than the idle gap apart."""
     as_probes = timings.select(
         F.col("batch_id").alias("probe_id"), F.lit("live").alias("consumer_id"), F.lit(M.WRITTEN).alias("kind"),
-        F.col("written_at").alias("at"), F.col("bytes").cast("int").alias("size"),
+        F.col("written_at").alias("at"), F.col("bytes").cast("bigint").alias("size"),
         F.lit("batch").alias("src_topic"), F.lit(0).alias("src_partition"), F.col("batch_id").alias("src_offset"),
         "messages", "read_at",
     )

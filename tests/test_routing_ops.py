@@ -37,6 +37,8 @@ def test_rebalance_is_even_whatever_the_skew(spark, n):
     assert sum(sizes.values()) == len(keys)
     assert max(sizes.values()) - min(sizes.values()) <= 1
     assert len(sizes) == min(n, len(keys))
+    parts = Counter(r["part"] for r in out.select(F.spark_partition_id().alias("part")).collect())
+    assert sorted(parts.values()) == sorted(sizes.values())
     assert out.select("offset").distinct().count() == len(keys)
 
 
