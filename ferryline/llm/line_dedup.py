@@ -9,14 +9,14 @@ from ferryline.llm.rows import column, packed, stored, table, unpacked
 from ferryline.operators.joins import join_small
 
 
-def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.08,
+def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1,
                            min_pages: int = 5) -> DataFrame:
-    """Drop the lines that stand on more than ``max_ratio`` of their site's pages.
+    """Drop the lines that stand on more than ``max_ratio`` of their site's different pages.
 
-    A line also has to stand on ``min_pages`` pages, or on a site of few pages every
+    A line also has to stand on ``min_pages`` of them, or on a site of few pages every
     line would count as boilerplate.  Lines are compared exactly; blank ones always
-    stay.  Each row is one page, repeated rows too.  Pages without a site form one
-    site.  A null text stays null and an empty one empty.  ``dropped_lines`` counts
+    stay.  Pages of a site with the same text count once, or many copies of a text would
+    make boilerplate of all its lines.  Pages without a site form one site.  A null text stays null and an empty one empty.  ``dropped_lines`` counts
     the lines removed from the page; it and the new text replace columns of those
     names, and all other columns stay.
 
@@ -27,9 +27,11 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     pages = packed(docs, site=F.coalesce(column(site).cast("string"), F.lit("")))
     page_text = F.col("row").getField(text)
     lines = F.split(page_text, "\n")
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    line_keys = F.array_distinct(F.transform(lines, _line_key))
+    different = stored(pages.select("site", F.md5(page_text).alias("digest"), line_keys.alias("line_keys")).distinct())
+    totals = different.groupBy("site").agg(F.count("*").alias("pages"))
     boilerplate = (
-        pages.select("site", F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
+        different.select("site", F.explode("line_keys").alias("line"))
         .groupBy("site", "line").agg(F.count("*").alias("on_pages"))
         .where((F.col("on_pages") >= min_pages) & F.col("line").isNotNull())
         .join(totals, "site")
