@@ -1,9 +1,9 @@
 """Passages that documents repeat from earlier ones, word for word or nearly so.
 
-Documents that share runs of words share seeds: hashes of a few consecutive words, chosen
-so that every longer run holds some.  A document's seeds are matched with the first
-document that holds each of them, so a passage that thousands share costs each of
-them one match.  The matches of two documents that stand in the same order in both form
+Documents that share passages share seeds: hashes of a few words at fixed distances, kept
+or not by their value alone, so that changed words nearby do not matter.  Each seed of a
+document is matched with the first document that holds it, so a passage that thousands share
+costs each of them one match.  The matches of two documents that stand in the same order in both form
 chains, found with a Fenwick tree under a cost for the gaps between them.  Chains are
 aligned word by word, and their parts that agree well enough are the passages.
 """
@@ -17,30 +17,32 @@ from pyspark.sql import functions as F
 
 from ferryline.llm.rows import column, table, written
 from ferryline.llm.text import words
-from ferryline.operators.joins import join_small
 
-SEED_WORDS, SEED_WINDOW = 6, 12  # any 17 consecutive words hold a seed
+SEED_PLACES = (0, 1, 3, 5, 6)  # of a seed's words; some seed fits between changes even if every fifth word is changed
+SEED_WORDS = SEED_PLACES[-1] + 1
+SEED_SHARE = 4  # one hash in so many is a seed
 GAP_COST = 1 / 60  # of a seed's worth, for each word between two seeds in either document
 MARGIN = 64  # words around a chain in which its ends are looked for
 MOST_DROP = 40  # of the score, before a passage is taken to have ended
 MISMATCH_COST = 4  # matches that one mismatch takes away: passages agree in four words of five at least
-ID_BROADCAST_ROWS = 1_000_000
 
 
-def seeds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of a text given its words' hashes, and the first place of each."""
+def seeds(values: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of a text given its words' hashes, and their places; any ``min_words`` consecutive words hold one."""
     runs = len(values) - SEED_WORDS + 1
     if runs <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     whole = np.zeros(runs, np.uint64)
-    for i in range(SEED_WORDS):
+    for i in SEED_PLACES:
         whole = (whole ^ values[i:i + runs].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         whole ^= whole >> np.uint64(29)
-    width = min(SEED_WINDOW, runs)
-    windows = np.lib.stride_tricks.sliding_window_view(whole, width)
-    places = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    found, first = np.unique(whole[places], return_index=True)
-    return found.view(np.int64), places[first]
+    places = np.nonzero(whole % np.uint64(SEED_SHARE) == 0)[0]
+    width = max(min_words - SEED_WORDS + 1, 1)
+    bounds = np.concatenate([[-1], places, [runs]])
+    bare = [np.lib.stride_tricks.sliding_window_view(whole[a + 1:b], width).argmin(1) + np.arange(b - a - width) + a + 1
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > width] if (np.diff(bounds) > width).any() else []
+    places = np.unique(np.concatenate([places, *bare]))
+    return whole[places].view(np.int64), places
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -88,6 +90,8 @@ def _steps(a: np.ndarray, b: np.ndarray, at: int, other: int) -> np.ndarray:
 
 def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], least: int) -> list[tuple[int, int, int, int, float]]:
     """Passages along a chain: (start, end) in ``a`` and ``b``, and the share of words that agree."""
+    if np.isin(a, b).sum() * (MISMATCH_COST + 1) < MISMATCH_COST * least:
+        return []  # too few words in common, in whatever order
     # Between matches at the same distance there is no gap to place.
     chain = [chain[0], *(m for last, m in zip(chain, chain[1:], strict=False) if m[0] - m[1] != last[0] - last[1])]
     lead = min(*chain[0], MARGIN)
@@ -132,17 +136,31 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = docs.select(column(doc_id).alias("id"), column(text).alias("text")).where("id is not null")
     id_type = texts.schema["id"].dataType.simpleString()
 
+    def placed(ids: pd.Series, found: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        key, at = (np.concatenate([np.empty(0, np.int64), *part]) for part in ([f[0] for f in found], [f[1] for f in found]))
+        return pd.DataFrame({"id": ids.repeat([len(f[0]) for f in found]).to_numpy(), "key": key, "at": at.astype(np.int32)})
+
+    def seeds_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, places = seeds(values, min_words)
+        keys, first = np.unique(keys, return_index=True)
+        return keys, places[first]
+
     def of_texts(batches):
         for batch in batches:
-            found = [seeds(np.asarray(values, np.int64)) for values in batch["words"]]
-            seed, at = (np.concatenate([np.empty(0, np.int64), *part]) for part in ([f[0] for f in found], [f[1] for f in found]))
-            ids = batch["id"].repeat([len(f[0]) for f in found])
-            yield pd.DataFrame({"id": ids.to_numpy(), "seed": seed, "at": at.astype(np.int32)})
+            yield placed(batch["id"], [seeds_of(np.asarray(v, np.int64)) for v in batch["words"]])
 
+    def with_first(keys: DataFrame) -> DataFrame:
+        """Each place of a key that several documents hold, with its first place in the first of them."""
+        first = keys.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id <> last")
+        return keys.join(written(first.select("key", F.col("first.id").alias("other"), F.col("first.at").alias("other_at"))), "key")
+
+    placed_type = f"id {id_type}, key bigint, at int"
     hashed = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
-    all_seeds = written(texts.select("id", hashed.alias("words")).mapInPandas(of_texts, f"id {id_type}, seed bigint, at int"))
-    shared = all_seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
-    shared = written(shared.where("first.id <> last").select("seed", F.col("first.id").alias("other"), F.col("first.at").alias("other_at")))
+    hits = written(with_first(written(texts.select("id", hashed.alias("words")).mapInPandas(of_texts, placed_type))))
+
+    # Texts of the documents concerned, each sent to where its chains are.
+    wanted = written(texts.join(hits.select("id").distinct(), "id").groupBy("id").agg(F.max("text").alias("text")))
+    matches = hits.where("id > other")
 
     @F.pandas_udf("array<array<bigint>>")
     def chained(matches: pd.Series) -> pd.Series:
@@ -153,17 +171,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     # Both places of a match in one number, which takes workers far less memory than a struct.
     both_places = F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("other_at").cast("long"))
-    pairs = (
-        all_seeds.join(shared, "seed").where("id > other")
-        .groupBy("id", "other").agg(F.collect_list(both_places).alias("matches"))
-    )
+    pairs = matches.groupBy("id", "other").agg(F.collect_list(both_places).alias("matches"))
     found = written(pairs.select("id", "other", F.explode_outer(chained("matches")).alias("chain")).where("chain is not null"))
 
-    # Texts of the documents concerned, each sent to where its chains are.
-    named = written(found.select("id").union(found.select("other")).distinct())
-    wanted = join_small(texts, named, ["id"], "left_semi", ID_BROADCAST_ROWS).groupBy("id").agg(F.max("text").alias("text"))
-    wanted = written(wanted)
-
     def stretch(place: str):
         ends = [F.get("chain", F.lit(0)), F.element_at("chain", -1)]
         first, last = ((F.shiftright(e, 32) if place == "here" else e.bitwiseAND(F.lit(0xFFFFFFFF))).cast("int") for e in ends)
