@@ -45,6 +45,24 @@ def seeds(values: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return whole[places].view(np.int64), places
 
 
+def far_apart(keys: np.ndarray, places: np.ndarray, least: int) -> np.ndarray:
+    """Marks each key's places that are ``least`` words or more after the last marked one.
+
+    Copies of a passage within a document are at least its length apart, unless they overlap.
+    """
+    order = np.argsort(keys, kind="stable")
+    same = np.concatenate([[False], keys[order][1:] == keys[order][:-1]])
+    marked, last = np.ones(len(keys), bool), 0
+    for i in np.nonzero(same)[0].tolist():
+        if not same[i - 1]:
+            last = places[order[i - 1]]
+        if places[order[i]] - last < least:
+            marked[order[i]] = False
+        else:
+            last = places[order[i]]
+    return marked
+
+
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Splits matches (place here, place there) into chains that rise in both places, the best first."""
     matches = sorted(set(matches), key=lambda m: (m[0], -m[1]))
@@ -142,8 +160,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def seeds_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys, places = seeds(values, min_words)
-        keys, first = np.unique(keys, return_index=True)
-        return keys, places[first]
+        marked = far_apart(keys, places, min_words)
+        return keys[marked], places[marked]
 
     def of_texts(batches):
         for batch in batches:
