@@ -3,7 +3,9 @@
 Documents that share passages share seeds: hashes of a few words at fixed distances, kept
 or not by their value alone, so that changed words nearby do not matter.  Each seed of a
 document is matched with the first document that holds it, so a passage that thousands share
-costs each of them one match.  The matches of two documents that stand in the same order in both form
+costs each of them one match.  That first document may hold only a fragment of the passage;
+so hashes of windows as long as the shortest passage are matched in the same way, wherever
+all seeds of a window are shared.  The matches of two documents that stand in the same order in both form
 chains, found with a Fenwick tree under a cost for the gaps between them.  Chains are
 aligned word by word, and their parts that agree well enough are the passages.
 """
@@ -21,6 +23,7 @@ from ferryline.llm.text import words
 SEED_PLACES = (0, 1, 3, 5, 6)  # of a seed's words; some seed fits between changes even if every fifth word is changed
 SEED_WORDS = SEED_PLACES[-1] + 1
 SEED_SHARE = 4  # one hash in so many is a seed
+MATCH_SPACING = 32  # words of a run of matching windows that are told by its first and last match
 GAP_COST = 1 / 60  # of a seed's worth, for each word between two seeds in either document
 MARGIN = 64  # words around a chain in which its ends are looked for
 MOST_DROP = 40  # of the score, before a passage is taken to have ended
@@ -63,6 +66,26 @@ def far_apart(keys: np.ndarray, places: np.ndarray, least: int) -> np.ndarray:
     return marked
 
 
+def shared_windows(values: np.ndarray, shared: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the windows of ``min_words`` words whose seeds are all ``shared``."""
+    count = len(values) - min_words + 1
+    if count <= 0 or min_words < SEED_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    keys, places = seeds(values, min_words)
+    own = np.zeros(len(values) + 1, np.int64)
+    own[places[~np.isin(keys, shared)] + 1] = 1
+    own = np.cumsum(own)
+    at = np.arange(count)
+    at = at[own[at + min_words - SEED_WORDS + 1] == own[at]]
+    base = 0x9E3779B97F4A7C15
+    powers = np.cumprod(np.full(len(values), base, np.uint64))
+    inverse = np.cumprod(np.full(len(values), pow(base, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values.view(np.uint64) * powers)])
+    windows = ((sums[at + min_words] - sums[at]) * inverse[at]).view(np.int64)
+    marked = far_apart(windows, at, min_words)
+    return windows[marked], at[marked]
+
+
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Splits matches (place here, place there) into chains that rise in both places, the best first."""
     matches = sorted(set(matches), key=lambda m: (m[0], -m[1]))
@@ -167,6 +190,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         for batch in batches:
             yield placed(batch["id"], [seeds_of(np.asarray(v, np.int64)) for v in batch["words"]])
 
+    def of_windows(batches):
+        for batch in batches:
+            yield placed(batch["id"], [shared_windows(np.asarray(v, np.int64), np.asarray(s, np.int64), min_words)
+                                       for v, s in zip(batch["words"], batch["shared"], strict=True)])
+
     def with_first(keys: DataFrame) -> DataFrame:
         """Each place of a key that several documents hold, with its first place in the first of them."""
         first = keys.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id <> last")
@@ -177,8 +205,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     hits = written(with_first(written(texts.select("id", hashed.alias("words")).mapInPandas(of_texts, placed_type))))
 
     # Texts of the documents concerned, each sent to where its chains are.
-    wanted = written(texts.join(hits.select("id").distinct(), "id").groupBy("id").agg(F.max("text").alias("text")))
-    matches = hits.where("id > other")
+    shared = hits.groupBy("id").agg(F.collect_set("key").alias("shared"))
+    wanted = written(texts.join(shared, "id").groupBy("id").agg(F.max("text").alias("text"), F.first("shared").alias("shared")))
+
+    windows = written(wanted.select("id", hashed.alias("words"), "shared").mapInPandas(of_windows, placed_type))
+    runs = with_first(windows).where("id > other").groupBy("id", "other", F.expr("at - other_at"), F.expr(f"at div {MATCH_SPACING}"))
+    ends = runs.agg(F.min(F.struct("at", "other_at")).alias("from"), F.max(F.struct("at", "other_at")).alias("to"))
+    matches = hits.where("id > other").select("id", "other", "at", "other_at").union(
+        ends.select("id", "other", F.explode(F.array("from", "to")).alias("match")).select("id", "other", "match.at", "match.other_at"))
 
     @F.pandas_udf("array<array<bigint>>")
     def chained(matches: pd.Series) -> pd.Series:
