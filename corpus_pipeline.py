@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.llm import bpe, decontaminate, line_dedup, simhash, toxicity
-from ferryline.llm.rows import shared_folder, stored, table
+from ferryline.llm.rows import packed, shared_folder, stored, table, unpacked, written
 from ferryline.operators.joins import join_small
 
 DROPPED_BROADCAST_ROWS = 1_000_000
@@ -32,14 +32,16 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id are one document and stay or go together.  Rows without an
-    id stay, since they cannot be told apart.
+    Rows are told apart by a number of their own, so of rows that repeat an id, or have
+    none, each is judged by its text.  A row with an id is kept before one without.
     """
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return join_small(docs, dropped, ["doc_id"], "left_anti", DROPPED_BROADCAST_ROWS).select(docs.columns)
+    rows = written(packed(docs, number=F.monotonically_increasing_id()))
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "number")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), F.col("row.text").alias("text")), shingle=4, max_bits=4)
+    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.number"))
+    return unpacked(join_small(rows, dropped, ["number"], "left_anti", DROPPED_BROADCAST_ROWS), docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
