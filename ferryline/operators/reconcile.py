@@ -22,10 +22,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.operators.scan import Scan, ordered_scan
+
 SENT = 1
 RECEIVED = -1
 
 
+def payload_hash(value: Column | str) -> Column:
+    """A payload's SHA-256 digest, which stands for it where rows are sorted or shuffled; NULL stays NULL."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def tag_sides(sent: DataFrame, received: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Union of sent rows (``w = 1``) and received rows (``w = -1``), duplicates kept.
 
@@ -122,11 +129,10 @@ def running_verdict(arrivals: DataFrame) -> DataFrame:
     the running sum of those changes.  Both running sums use the ordered
     scan, so neither a hot payload nor a hot topic lands in one task.
     """
-    from ferryline.operators.scan import Scan, ordered_scan
-
-    a = arrivals.withColumn("at_us", F.unix_micros("at")).withColumn(
-        "side_rank", F.when(F.col("w") == SENT, 0).otherwise(1)
-    ).withColumn("w", F.col("w").cast("bigint"))
+    a = arrivals.select(
+        "topic", F.col("w").cast("bigint").alias("w"), "partition", "offset", "at", F.unix_micros("at").alias("at_us"),
+        F.when(F.col("w") == SENT, 0).otherwise(1).alias("side_rank"), payload_hash("value").alias("value"),
+    )
     order = ["at_us", "side_rank", "partition", "offset"]
     net = ordered_scan(a, ["topic", "value"], order, [Scan("sum", "w", "net")])
     step = net.withColumn("change", (F.abs(F.col("net")) - F.abs(F.col("net") - F.col("w"))).cast("bigint")).drop("value")
@@ -153,11 +159,9 @@ def pair_copies(tagged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     ``sent_at`` or ``received_at`` is NULL for a copy without a partner, and
     each carried column appears as ``sent_<name>`` and ``received_<name>``.
     """
-    from ferryline.operators.scan import Scan, ordered_scan
-
     base = ["topic", "value", "w", "partition", "offset"]
     a = tagged.select(
-        "topic", "value", F.col("w").cast("int").alias("w"), "partition", "offset",
+        "topic", payload_hash("value").alias("value"), F.col("w").cast("int").alias("w"), "partition", "offset",
         F.unix_micros("at").alias("at_us"), F.lit(1).cast("bigint").alias("one"), *[c for c in carry if c not in base],
     )
     ranked = ordered_scan(a, ["topic", "value", "w"], ["at_us", "partition", "offset"], [Scan("sum", "one", "k")])

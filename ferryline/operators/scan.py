@@ -4,25 +4,19 @@ A window function ``partitionBy(group).orderBy(...)`` sends each group to a
 single task.  With a handful of groups (two measuring jobs, three target
 topics) that is a handful of tasks for the whole table, and one hot group
 sets the running time.  ``ordered_scan`` computes the same running values
-with work spread evenly over ``chunks`` tasks:
+with work spread evenly over ``chunks`` tasks, in Spark's own functions:
 
-1. The rows are range-partitioned on ``(group..., order...)``.  Spark samples
-   the keys to pick the boundaries, so a hot group is split across many
-   chunks, and each chunk is sorted locally.
-2. One pass over every chunk (``mapInPandas``, Arrow batches) records the
-   chunk's first and last group and, for its last group, the partial
-   running values.  This is one small row per chunk.
-3. The partial values are combined across chunks with window functions over
-   that small table (at most ``chunks`` rows), giving each chunk the running
-   values carried in from the chunks before it.
-4. A second pass over every chunk applies the carried values and emits the
-   running values for each row.  The carry table is broadcast; its size is
-   bounded by the number of chunks, not by the data.
+1. The rows are range-partitioned on ``(group..., order...)``, so a hot group
+   is split across many chunks, and every row gets its place in that order.
+   This is stored once (see ``materialize``).
+2. Window functions over ``(chunk, group)`` give the running values inside
+   each chunk.
+3. A table with one row per chunk holds the running values of the chunk's last
+   group; combined in chunk order it tells what each chunk continues.  It is
+   broadcast: its size is bounded by the number of chunks, not by the data.
 
-The sorted chunks are materialised once (see ``materialize``) before the
-two passes, so neither the passes nor the range partitioner's sampling job
-recompute the input, and scans chained one after another stay linear in
-cost instead of re-deriving every earlier scan.
+All columns pass through untouched, times included.  They are all shuffled, so
+callers hand over keys and numbers, and hashes instead of payloads.
 
 Supported scans, all over non-NULL BIGINT inputs, inclusive of the row:
 ``sum`` (running total), ``max`` (running maximum), ``lag`` (the
@@ -34,22 +28,15 @@ than ``gap`` after the previous row).
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Functions of this module run inside tasks (mapInPandas); ship them by
-# value so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_CHUNK = "__chunk"
+_PLACE, _CHUNK = "__place", "__chunk"
+_CHUNK_BITS = 33  # monotonically_increasing_id() counts rows in the lower 33 bits
 
 
 @dataclass(frozen=True)
@@ -83,122 +70,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _same_group(a: pd.DataFrame, b_row: tuple | None, cols: list[str]) -> bool:
-    if b_row is None:
-        return False
-    for c, v in zip(cols, b_row):
-        x = a[c].iloc[0]
-        if pd.isna(x) and (v is None or (not isinstance(v, (bytes, bytearray, str)) and pd.isna(v))):
-            continue
-        if x != v:
-            return False
-    return True
-
-
-def _segments(pdf: pd.DataFrame, group: list[str]) -> np.ndarray:
-    """Segment number per row: increments wherever the group changes."""
-    n = len(pdf)
-    change = np.zeros(n, dtype=bool)
+def _same_group(group: list[str], prefix: str) -> Column:
+    same = F.lit(True)
     for c in group:
-        s = pdf[c]
-        prev = s.shift(1)
-        differs = (s != prev) & ~(s.isna() & prev.isna())
-        change |= differs.to_numpy(dtype=bool)
-    change[0] = False
-    return np.cumsum(change)
-
-
-class _State:
-    """Running values at the end of the rows seen so far, for the last group."""
-
-    def __init__(self, group: tuple | None, values: dict[str, int | None]):
-        self.group = group
-        self.values = values
-
-
-def _scan_batch(pdf: pd.DataFrame, group: list[str], scans: Sequence[Scan], state: _State | None,
-                first_unknown: bool = False):
-    """Running values over one sorted batch, continuing ``state`` when the group continues.
-
-    With ``first_unknown`` the batch's first row may continue a session from
-    before the chunk, which is not known yet: it is not taken as a session
-    opener, and rows before the chunk's first known opener get no start.
-    """
-    seg = _segments(pdf, group)
-    continues = state is not None and _same_group(pdf, state.group, group)
-    first = seg == 0
-    outs: dict[str, pd.Series] = {}
-    partial: dict = {}
-    for s in scans:
-        v = pdf[s.source].astype("int64")
-        g = v.groupby(seg)
-        if s.kind == "sum":
-            r = g.cumsum().to_numpy(dtype="int64").copy()
-            if continues and state.values.get(s.target) is not None:
-                r[first] += int(state.values[s.target])
-            outs[s.target] = pd.Series(r, index=pdf.index)
-            partial[s.target] = int(r[-1])
-        elif s.kind == "max":
-            r = g.cummax().to_numpy(dtype="int64").copy()
-            if continues and state.values.get(s.target) is not None:
-                r[first] = np.maximum(r[first], int(state.values[s.target]))
-            outs[s.target] = pd.Series(r, index=pdf.index)
-            partial[s.target] = int(r[-1])
-        elif s.kind == "lag":
-            r = g.shift(1).astype("Int64")
-            if continues and state.values.get(s.target) is not None:
-                r.iloc[0] = int(state.values[s.target])
-            outs[s.target] = r
-            partial[s.target] = int(v.iloc[-1])  # the next row's previous value
-        else:
-            # Times (epoch microseconds) pass through float64 to use NaN for
-            # "no start yet"; they are exact below 2**53, past the year 2250.
-            prev = g.shift(1).astype("Float64")
-            carried_start = None
-            if continues:
-                prev_at, carried_start = state.values[s.target]
-                prev.iloc[0] = prev_at
-            opens = (prev.isna() | (v.astype("Float64") - prev > s.gap)).to_numpy(dtype=bool)
-            if first_unknown and not continues:
-                opens[0] = False
-            start = pd.Series(np.where(opens, v.to_numpy(dtype="float64"), np.nan), index=pdf.index)
-            start = start.groupby(seg).ffill()
-            if carried_start is not None:
-                start[first] = start[first].fillna(float(carried_start))
-            outs[s.target] = start.round().astype("Int64")
-            last = outs[s.target].iloc[-1]
-            partial[s.target] = (int(v.iloc[-1]), None if pd.isna(last) else int(last))
-    last_row = tuple(pdf[c].iloc[-1] for c in group)
-    return outs, _State(last_row, partial)
-
-
-def _carried(row: pd.Series, scans: Sequence[Scan]) -> dict:
-    """Running values carried into a chunk, read off its first row's carry columns."""
-
-    def val(name):
-        v = row[name]
-        return None if pd.isna(v) else int(v)
-
-    out = {}
-    for s in scans:
-        if s.kind == "session":
-            out[s.target] = (val("__carryat_" + s.target), val("__carry_" + s.target))
-        else:
-            out[s.target] = val("__carry_" + s.target)
-    return out
-
-
-def _chunk_summary_schema(df: DataFrame, group: list[str], scans: Sequence[Scan]) -> T.StructType:
-    fields = [T.StructField(_CHUNK, T.IntegerType(), False)]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for prefix in ("__first_", "__last_"):
-        fields += [T.StructField(prefix + c, types[c], True) for c in group]
-    fields += [T.StructField("__part_" + s.target, T.LongType(), True) for s in scans]
-    for s in scans:
-        if s.kind == "session":
-            fields += [T.StructField("__firstat_" + s.target, T.LongType(), True),
-                       T.StructField("__lastat_" + s.target, T.LongType(), True)]
-    return T.StructType(fields)
+        same = same & F.col(c).eqNullSafe(F.col(prefix + c))
+    return same
 
 
 def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scans: Sequence[Scan],
@@ -207,105 +83,65 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
     group, order, scans = list(group), list(order), list(scans)
     if not group:
         raise ValueError("ordered_scan needs at least one group column")
-    spark = df.sparkSession
     if chunks is None:
-        chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = group + order
-    ranged = materialize(
-        df.repartitionByRange(chunks, *keys).withColumn(_CHUNK, F.spark_partition_id()).sortWithinPartitions(*keys)
-    )
-    summary_schema = _chunk_summary_schema(df, group, scans)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
-        first_group = None
-        first_row = None
-        chunk = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            chunk = int(pdf[_CHUNK].iloc[0])
-            if first_group is None:
-                first_group = tuple(pdf[c].iloc[0] for c in group)
-                first_row = pdf.iloc[0]
-            _, state = _scan_batch(pdf, group, scans, state, first_unknown=state is None)
-        if state is None:
-            return
-        row = {_CHUNK: chunk}
-        for c, v in zip(group, first_group):
-            row["__first_" + c] = v
-        for c, v in zip(group, state.group):
-            row["__last_" + c] = v
-        for s in scans:
-            if s.kind == "session":
-                last_at, start = state.values[s.target]
-                row["__part_" + s.target] = start
-                row["__firstat_" + s.target] = int(first_row[s.source])
-                row["__lastat_" + s.target] = last_at
-            else:
-                row["__part_" + s.target] = state.values[s.target]
-        yield pd.DataFrame([row])
-
-    local = ranged.sortWithinPartitions(*keys)  # already sorted; keeps the order explicit
-    summary = local.mapInPandas(summarize, summary_schema)
-
-    # Combine partial values across chunks.  Groups are contiguous in range
-    # order, so the chunks ending in the same group form one run.
-    last_cols = [F.col("__last_" + c) for c in group]
-    run = Window.partitionBy(*last_cols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, 0)
-    prev = Window.orderBy(_CHUNK)
-    combined = summary
-    # A chunk whose only group is the previous chunk's last group continues it.
-    continued = F.lit(True)
-    for c in group:
-        continued = continued & F.col("__first_" + c).eqNullSafe(F.col("__last_" + c)) & F.lag(
-            "__last_" + c).over(prev).eqNullSafe(F.col("__last_" + c))
-    continued = continued & F.lag(_CHUNK).over(prev).isNotNull()
+    placed = materialize(
+        df.repartitionByRange(chunks, *keys).sortWithinPartitions(*keys).withColumn(_PLACE, F.monotonically_increasing_id())
+    ).withColumn(_CHUNK, F.shiftright(_PLACE, _CHUNK_BITS))
+
+    # Each chunk's last row, and beside each chunk the last row of the one before it.
+    last_places = placed.groupBy(_CHUNK).agg(F.max(_PLACE).alias(_PLACE))
+    by_chunk = Window.orderBy(_CHUNK)
+    sources = sorted({s.source for s in scans if s.kind in ("lag", "session")})
+    ends = placed.join(F.broadcast(last_places.select(_PLACE)), _PLACE, "left_semi").select(
+        _CHUNK, *[F.col(c).alias("__end_" + c) for c in group], *[F.col(c).alias("__at_" + c) for c in sources])
+    ends = materialize(ends)
+    before = ends.select(
+        _CHUNK, F.lag(F.lit(True)).over(by_chunk).alias("__follows"),
+        *[F.lag("__end_" + c).over(by_chunk).alias("__prev_" + c) for c in group],
+        *[F.lag("__at_" + c).over(by_chunk).alias("__before_" + c) for c in sources])
+
+    local = Window.partitionBy(_CHUNK, *group).orderBy(_PLACE)
+    rows = placed.join(F.broadcast(before), _CHUNK, "left")
+    continues = F.coalesce(F.col("__follows"), F.lit(False)) & _same_group(group, "__prev_")
+    rows = rows.withColumn("__continues", continues)
+    for c in sources:
+        previous = F.coalesce(F.lag(c).over(local), F.when(F.col("__continues"), F.col("__before_" + c)))
+        rows = rows.withColumn("__previous_" + c, previous)
+
+    # Times ascend within a group, so a session's start is the running maximum of its openers.
+    totals: dict[str, tuple[str, Column]] = {}
     for s in scans:
-        part = F.col("__part_" + s.target)
-        if s.kind == "sum":
-            combined = combined.withColumn("__end_" + s.target, F.sum(part).over(run))
-        elif s.kind == "max":
-            combined = combined.withColumn("__end_" + s.target, F.max(part).over(run))
-        elif s.kind == "lag":
-            combined = combined.withColumn("__end_" + s.target, part)
-        else:
-            # The chunk's first row opens a session unless it continues the
-            # previous chunk's group within the gap; the start at a chunk's
-            # end is its last opener, else the start carried in.
-            first_at = F.col("__firstat_" + s.target)
-            gap_open = first_at - F.lag("__lastat_" + s.target).over(prev) > F.lit(s.gap)
-            opens = ~continued | gap_open
-            opener = F.coalesce(part, F.when(opens, first_at))
-            combined = combined.withColumn("__open_" + s.target, opener).withColumn(
-                "__end_" + s.target, F.last("__open_" + s.target, ignorenulls=True).over(run)
-            )
-    carry = combined.select(
-        _CHUNK,
-        *[F.lag("__last_" + c).over(prev).alias("__carry_" + c) for c in group],
-        *[F.lag("__end_" + s.target).over(prev).alias("__carry_" + s.target) for s in scans],
-        *[F.lag("__lastat_" + s.target).over(prev).alias("__carryat_" + s.target) for s in scans if s.kind == "session"],
-        F.lag(F.lit(True)).over(prev).alias("__has_carry"),
-    )
-
-    joined = ranged.join(F.broadcast(carry), _CHUNK, "left").sortWithinPartitions(*keys)
-    out_schema = T.StructType(df.schema.fields + [T.StructField(s.target, T.LongType(), True) for s in scans])
-    base_cols = df.columns
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            has_carry = pdf["__has_carry"].iloc[0]
-            if state is None and has_carry is not None and not pd.isna(has_carry) and bool(has_carry):
-                state = _State(tuple(pdf["__carry_" + c].iloc[0] for c in group), _carried(pdf.iloc[0], scans))
-            outs, state = _scan_batch(pdf, group, scans, state)
-            res = pdf[base_cols].copy()
-            for s in scans:
-                res[s.target] = outs[s.target]
-            yield res
-
-    return joined.mapInPandas(apply, out_schema)
+        if s.kind == "session":
+            previous = F.col("__previous_" + s.source)
+            opener = F.when(previous.isNull() | (F.col(s.source) - previous > s.gap), F.col(s.source))
+            totals[s.target] = ("max", opener.cast("bigint"))
+        elif s.kind in ("sum", "max"):
+            totals[s.target] = (s.kind, F.col(s.source).cast("bigint"))
+    functions = {"sum": F.sum, "max": F.max}
+
+    if totals:
+        in_last_group = rows.join(F.broadcast(ends.select(_CHUNK, *[F.col("__end_" + c) for c in group])), _CHUNK).where(
+            _same_group(group, "__end_"))
+        parts = in_last_group.groupBy(_CHUNK, *["__end_" + c for c in group]).agg(
+            *[functions[kind](value).alias("__part_" + t) for t, (kind, value) in totals.items()])
+        run = Window.partitionBy(*["__end_" + c for c in group]).orderBy(_CHUNK)
+        running = parts.select(_CHUNK, *[functions[kind]("__part_" + t).over(run).alias("__run_" + t) for t, (kind, _) in totals.items()])
+        carried = running.select(_CHUNK, *[F.col("__run_" + t) for t in totals])
+        following = ends.select(F.lag(_CHUNK).over(by_chunk).alias("__from"), F.col(_CHUNK).alias("__to"))
+        carried = following.join(carried, F.col("__from") == F.col(_CHUNK)).select(
+            F.col("__to").alias(_CHUNK), *["__run_" + t for t in totals])
+        rows = rows.join(F.broadcast(carried), _CHUNK, "left")
+
+    results = []
+    for s in scans:
+        if s.kind == "lag":
+            results.append(F.col("__previous_" + s.source).cast("bigint").alias(s.target))
+            continue
+        kind, value = totals[s.target]
+        inside = functions[kind](value).over(local)
+        carry = F.when(F.col("__continues"), F.col("__run_" + s.target))
+        whole = F.greatest(inside, carry) if kind == "max" else inside + F.coalesce(carry, F.lit(0))
+        results.append(whole.alias(s.target))
+    return rows.select(*df.columns, *results)

@@ -83,3 +83,21 @@ def test_small_arrow_batches(spark, timed, skewed):
         test_matches_windows(skewed, 5)
     finally:
         spark.conf.set(key, old)
+
+
+def test_times_survive_a_change_of_the_clock(spark):
+    """In New York, 2025-11-02 01:30 local time occurs twice."""
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        micros = [1762061400_000000 + i * 1800_000000 for i in range(6)]  # from 05:30 UTC
+        rows = spark.createDataFrame([("a", i, m) for i, m in enumerate(micros)], "g string, o long, us long")
+        got = ordered_scan(rows.withColumn("at", F.timestamp_micros("us")), ["g"], ["o"], [Scan("sum", "o", "s")], 3)
+        assert got.where(F.unix_micros("at") != F.col("us")).count() == 0 and got.count() == 6
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_empty_input(spark):
+    rows = spark.createDataFrame([], "g string, o long")
+    assert ordered_scan(rows, ["g"], ["o"], [Scan("sum", "o", "s"), Scan("lag", "o", "p")], 3).count() == 0
