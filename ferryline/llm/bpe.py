@@ -2,30 +2,28 @@
 
 A rolling hash cuts texts where their content says so, so passages that several
 documents share fall into the same chunks wherever they stand.  A task encodes each
-different chunk once, from its first space to its last.  What stands around a cut
-between two chunks is put together again up to the nearest spaces and encoded anew,
-since no token reaches over a space; the ids then equal those of the whole text.
+different chunk once, and leaves its first and last two words open.  Around a cut the
+open words of both chunks are put together and encoded anew.  The join holds if the outer
+words then have the tokens that they have by themselves; if not, the whole text is encoded.
 """
 
 from __future__ import annotations
 
-import os
-from array import array
-from functools import lru_cache
-from pathlib import Path
+import hashlib
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ferryline.llm.rows import column, packed, table, unpacked
+from ferryline.llm.vocabulary import Encoder, Vocabulary, read_vocabulary
 
 MEAN_CHUNK, LEAST_CHUNK = 512, 64  # characters
-KEPT_CHUNKS, KEPT_PIECES = 20_000, 200_000
+KEPT_BYTES = 100_000_000  # of chunks and words that a task remembers
 TEXTS_AT_ONCE = 250  # so that a worker holds few texts as Python objects
-VOCABULARY = "word_bpe_49k.json"
 
 
 def chunk_ends(text: str) -> list[int]:
@@ -43,105 +41,118 @@ def chunk_ends(text: str) -> list[int]:
     return ends if ends and ends[-1] == len(codes) else [*ends, len(codes)]
 
 
+class Chunk(NamedTuple):
+    """An encoded chunk: token ids (32-bit) between two open words on each side."""
+
+    head: tuple[str, str]
+    inner: bytes
+    tail: tuple[str, str]
+
+
 class ChunkEncoder:
-    """Encodes texts as the tokenizer does, and remembers chunks and the pieces between spaces."""
-
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.chunks: dict[str, tuple[str, array, str] | None] = {}
-        self.pieces: dict[str, array] = {"": array("i")}
-
-    def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.pieces]
-        self.pieces.update(zip(new, (array("i", e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.chunks) > KEPT_CHUNKS:
-            self.chunks.clear()
-        if len(self.pieces) > KEPT_PIECES:
-            self.pieces = {"": array("i")}
+    """Encodes texts as the tokenizer does, and remembers chunks and words within bounds."""
+
+    def __init__(self, encoder: Encoder):
+        self.encoder = encoder
+        self.chunks: dict[str, Chunk | None] = {}
+        self.words: dict[str, bytes] = {}
+        self.chunk_bytes = self.word_bytes = 0
+
+    def _learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.words]
+        ids = [np.asarray(i, "<u4").tobytes() for i in self.encoder.encode_words(new)]
+        self.words.update(zip(new, ids, strict=True))
+        self.word_bytes += 150 * len(new) + sum(map(len, new)) + sum(map(len, ids))
+
+    def _learn_chunks(self, chunks: set[str]) -> None:
+        words = {c: self.encoder.word.findall(c) for c in chunks if c not in self.chunks}
+        self._learn({w for cut in words.values() for w in cut[1:-1]})
+        for chunk, cut in words.items():
+            if len(cut) < 5:
+                self.chunks[chunk] = None  # part of the joins around it
+                continue
+            inner = b"".join([self.words[w] for w in cut[2:-2]])
+            self.chunks[chunk] = Chunk((cut[0], cut[1]), inner, (cut[-2], cut[-1]))
+            self.chunk_bytes += 500 + 4 * len(chunk) + len(inner)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as little-endian 32-bit integers."""
+        if self.chunk_bytes + self.word_bytes > KEPT_BYTES:
+            self.chunks, self.words, self.chunk_bytes, self.word_bytes = {}, {}, 0, 0
         cut = []
         for text in texts:
+            text = " " + text if self.encoder.sentencepiece and text else text
             ends = chunk_ends(text)
             cut.append([text[a:b] for a, b in zip([0, *ends], ends, strict=False)])
-        new = {c: c.replace("\n", " ").split(" ") for c in {c for chunks in cut for c in chunks if c not in self.chunks}}
-        self.learn({p for pieces in new.values() for p in pieces[1:-1]})
-        for chunk, pieces in new.items():
-            inner = array("i")
-            for piece in pieces[1:-1]:
-                inner += self.pieces[piece]
-            self.chunks[chunk] = (pieces[0], inner, pieces[-1]) if len(pieces) > 1 else None
-
-        joined = []  # of each text: pieces around the cuts, and the ids between them
+        self._learn_chunks({c for chunks in cut for c in chunks})
+
+        # Each text as joins with encoded chunks between them.  A join is its text, and the
+        # outer words that must keep their tokens: the last whole word before it, and the first after it.
+        joined = []
         for chunks in cut:
-            parts, open_piece = [], []
+            parts, before, opened = [], "", []
             for chunk in chunks:
-                if (known := self.chunks[chunk]) is None:  # without a space
-                    open_piece.append(chunk)
+                if (known := self.chunks[chunk]) is None:
+                    opened.append(chunk)
                 else:
-                    parts.append(("".join([*open_piece, known[0]]), known[1]))
-                    open_piece = [known[2]]
-            joined.append([*parts, ("".join(open_piece), array("i"))])
-        self.learn({piece for parts in joined for piece, _ in parts})
-        return [np.frombuffer(b"".join(ids for piece, inner in parts for ids in (self.pieces[piece], inner)), np.int32) for parts in joined]
-
-
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> ChunkEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return ChunkEncoder(vocabulary)
-
-
-def encoded(text: Column, vocabulary: str) -> Column:
-    """Token ids of a text, without special tokens around it; none for a null or empty text."""
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(vocabulary)
-        parts = (texts.iloc[i:i + TEXTS_AT_ONCE].fillna("").tolist() for i in range(0, len(texts), TEXTS_AT_ONCE))
-        return pd.Series([ids for part in parts for ids in encoder.encode(part)], dtype=object)
+                    parts.append((before, "".join([*opened, *known.head]), known.head[1], known.inner))
+                    before, opened = known.tail[0], list(known.tail)
+            joined.append([*parts, (before, "".join(opened), "", b"")])
+        joins = list({join for parts in joined for _, join, _, _ in parts})
+        ids = {join: np.asarray(i, "<u4").tobytes() for join, i in zip(joins, self.encoder.encode_words(joins), strict=True)}
+
+        results = []
+        for text, parts in zip(texts, joined, strict=True):
+            holds = all((not before or ids[join].startswith(self.words[before])) and (not after or ids[join].endswith(self.words[after]))
+                        for before, join, after, _ in parts)
+            if holds:
+                results.append(b"".join([ids_ for _, join, _, inner in parts for ids_ in (ids[join], inner)]))
+            else:
+                results.append(np.asarray(self.encoder.encode([text])[0], "<u4").tobytes())
+        return results
+
+    def decode(self, ids: bytes) -> str:
+        """The text of token ids, special tokens included."""
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        if self.encoder.sentencepiece:
+            return self.encoder.library.decode(numbers)
+        return self.encoder.library.decode(numbers, skip_special_tokens=False)
+
+
+def _per_text(text: Column, vocabulary: Vocabulary, schema: str, result: Callable[[bytes, str], tuple]) -> Column:
+    """Encode and decode every text once; ``result`` makes the fields of ``schema`` of its ids and its decoded text."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    @F.pandas_udf(schema)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = ChunkEncoder(vocabulary.encoder())  # what it remembers ends with the task
+        for texts in batches:
+            rows = []
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                rows += [result(ids, encoder.decode(ids)) for ids in encoder.encode(texts.iloc[i:i + TEXTS_AT_ONCE].fillna("").tolist())]
+            yield pd.DataFrame(rows, columns=names)
 
     return encode(text)
 
 
-def decoded(ids: Column, vocabulary: str) -> Column:
-    """The text of token ids, special tokens included; empty for none."""
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        tokenizer = _encoder(vocabulary).tokenizer
-        return ids.map(lambda i: tokenizer.decode([] if i is None else i.tolist(), skip_special_tokens=False))
-
-    return decode(ids)
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, the text that they decode to, to every document.
 
-
-def id_bytes(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("binary")
-    def write(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: np.asarray(i, "<u4").tobytes())
-
-    return write(ids)
-
-
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` to every document; the vocabulary is a tokenizer file's content.
-
-    An existing column of that name is replaced.
+    Null and empty texts have no ids and decode to an empty text; texts may be of any
+    length.  Repeated rows stay, and an empty table stays empty.  Existing columns of
+    those names are replaced.
     """
-    return unpacked(packed(docs, ids=encoded(column(text), vocabulary)), docs.columns, token_ids=F.col("ids"))
-
+    both = _per_text(column(text), vocabulary, "ids array<int>, decoded string", lambda ids, back: (np.frombuffer(ids, "<i4"), back))
+    return unpacked(packed(docs, own=both), docs.columns, token_ids=F.col("own.ids"), decoded=F.col("own.decoded"))
 
-def read_vocabulary(folder: str | None = None) -> str:
-    """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return (Path(folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY).read_text(encoding="utf-8")
 
-
-def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
+def token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text they decode to."""
-    ids = encode_texts(docs.select("doc_id", "text"), vocabulary)
-    return ids.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(id_bytes(F.col("token_ids")), 256).alias("ids_sha256"),
-                      F.sha2(decoded(F.col("token_ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+    def digests(ids: bytes, back: str) -> tuple:
+        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(back.encode("utf-8")).hexdigest()
+
+    found = _per_text(F.col("text"), vocabulary, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+    return docs.select("doc_id", found.alias("own")).select("doc_id", "own.*")
 
 
 def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
