@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ferryline.llm import bpe, decontaminate, line_dedup, simhash, toxicity
 from ferryline.llm.rows import packed, shared_folder, stored, table, unpacked, written
+from ferryline.llm.vocabulary import read_vocabulary
 from ferryline.operators.joins import join_small
 
 DROPPED_BROADCAST_ROWS = 1_000_000
@@ -52,10 +53,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, their number, and the text that they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    ids = bpe.encode_texts(docs, vocabulary)
-    return ids.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                      bpe.decoded(F.col("token_ids"), vocabulary).alias("decoded"))
+    encoded = bpe.encode_texts(docs, read_vocabulary())
+    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded")
 
 
 STAGES = [
