@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferryline.functions.avro import MESSAGE_SCHEMA, decode_payload
 from ferryline.functions.text import is_all_digits, is_legal_topic_name, topic_name
 from ferryline.operators import routing as R
 from ferryline.operators.joins import join_small
+from ferryline.operators.scan import materialize
 from ferryline.plans.config import RouteSpec, load_spec, validate_configs
 from ferryline.plans.sql_decode import SENSOR_DECODED_SQL, decoded_sql
+from ferryline.sources.outputs import JobFolder
 from ferryline.sources.tables import read_commits, read_configs, table_path
 from ferryline.sources.topics import read_log, read_targets, records_once, scan_topic
 
@@ -111,11 +114,60 @@ def route_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.where(F.col("status") == R.ROUTED).select("partition", "offset", "route_key", "target_topic")
 
 
-def route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open routing with the digit check: the routed records of the main router."""
+def routed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the main router routes, openly and with the digit check."""
     return _routed_output(route_classes(spark, tables_dir, main_spec(spark, tables_dir).as_open(), digit_check=True))
 
 
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("route_key", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("target_topic", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
+def run_route(spark: SparkSession, tables_dir: str, spec: RouteSpec, digit_check: bool, folder: JobFolder,
+              positions: DataFrame | None = None) -> bool:
+    """Route what a consumer has not processed yet, write it, then commit its new positions.
+
+    One pass over the new records writes ``routes``: routed payloads under their target topic,
+    and malformed, non-digit and undeclared ones with their status and reason, each status in a folder
+    of its own.  Target topics are a column, since open routing may name very many.
+    ``positions`` (``partition, position``) apply until the folder holds the consumer's own.  Returns whether there was anything new.
+    """
+    log = source_log(spark, tables_dir).where(F.col("topic") == F.lit(spec.source_topic))
+    own = folder.positions().where((F.col("consumer_id") == F.lit(spec.consumer_id)) & (F.col("topic") == F.lit(spec.source_topic)))
+    own = own.select("partition", F.col("position").alias("own"))
+    ends = log.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+    if positions is not None:
+        own = own.join(positions, "partition", "full").select("partition", F.coalesce("own", "position").alias("own"))
+    spans = ends.join(own, "partition", "left").select("partition", F.coalesce("own", F.lit(0).cast("long")).alias("start"), "end")
+    spans = materialize(spans.where("start < end"))
+    if spans.isEmpty():
+        return False
+    new = join_small(log.select("topic", "partition", "offset", "value"), spans, ["partition"]).where("offset >= start AND offset < end")
+    classes = R.routing_classes(records_once(new, ["value"]).drop("topic"), spec.field, spec.prefix, spec.values, digit_check)
+    folder.write("routes", classes.select(*OUTPUT_SCHEMA.names), ("status",))
+    folder.commit(spans.select(F.lit(spec.consumer_id).alias("consumer_id"), F.lit(spec.source_topic).alias("topic"), "partition", F.col("end").alias("position")))
+    return True
+
+
+def route_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Open routing with the digit check: writes the main router's targets and quarantine.
+
+    Returns the routed records in ``out_dir`` (by default a new folder).  A further run there adds only records that are new.
+    """
+    folder = JobFolder(spark, "route_job", out_dir)
+    run_route(spark, tables_dir, main_spec(spark, tables_dir).as_open(), True, folder)
+    return _routed_output(folder.committed("routes", OUTPUT_SCHEMA))
+
+
 def target_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per routed target topic: partitions used, records, and the busiest partition's share.
 
@@ -123,7 +175,7 @@ def target_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     hot key's topic loads its partitions.  Two aggregations, the first with
     map-side partial counts, so a hot topic never gathers in one task.
     """
-    routed = route_job(spark, tables_dir).select("target_topic", "src_partition")
+    routed = routed_records(spark, tables_dir).select("target_topic", "src_partition")
     per_part = routed.groupBy("target_topic", "src_partition").agg(F.count(F.lit(1)).alias("n"))
     return per_part.groupBy("target_topic").agg(
         F.count(F.lit(1)).alias("partitions"),
@@ -132,32 +184,26 @@ def target_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("busiest_share", F.col("busiest_records") / F.col("records"))
 
 
-def route_job_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the route job refuses: undecodable payloads and non-digit keys."""
-    classes = route_classes(spark, tables_dir, main_spec(spark, tables_dir).as_open(), digit_check=True)
-    return classes.where(F.col("status") != R.ROUTED).select(
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        F.coalesce(F.col("reason"), F.col("status")).alias("reason"), "value",
-    )
-
-
-def route_closed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed routing to the declared topics only."""
-    return _routed_output(route_classes(spark, tables_dir, main_spec(spark, tables_dir), digit_check=False))
+def route_closed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Closed routing to the declared topics only; records with other keys are written as dropped."""
+    folder = JobFolder(spark, "route_closed_job", out_dir)
+    run_route(spark, tables_dir, main_spec(spark, tables_dir), False, folder)
+    return _routed_output(folder.committed("routes", OUTPUT_SCHEMA))
 
 
-def route_closed_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The queryable table of records closed routing drops for an undeclared key."""
-    classes = route_classes(spark, tables_dir, main_spec(spark, tables_dir), digit_check=False)
-    return classes.where(F.col("status") == R.DROPPED).select("partition", "offset", "route_key", "value")
+def refused_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records that the routing runs of a folder did not route, with status and reason."""
+    found = JobFolder(spark, "", out_dir).committed("routes", OUTPUT_SCHEMA)
+    return found.where(F.col("status") != R.ROUTED).drop("target_topic")
 
 
 def filter_by_value(spark: SparkSession, tables_dir: str, field: str = "random", match: str = "1",
-                    target_topic: str = "random1") -> DataFrame:
+                    target_topic: str = "random1", out_dir: str | None = None) -> DataFrame:
     """Payloads whose field text equals ``match``, sent unchanged to a fixed topic."""
     recs = scan_topic(source_log(spark, tables_dir), "sensor_feed", ["value"]).select("partition", "offset", "value")
     keyed = R.extract_route_key(recs, field)
-    return R.filter_by_value(keyed, match).select("partition", "offset", F.lit(target_topic).alias("topic"), "value")
+    kept = R.filter_by_value(keyed, match).select("partition", "offset", F.lit(target_topic).alias("topic"), "value")
+    return JobFolder(spark, "filter_by_value", out_dir).write("targets", kept)
 
 
 def clone_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,22 +383,22 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     ).select("consumer_id", "topic", "partition", F.col("c.offset").alias("position"), F.col("c.committed_at").alias("committed_at"))
 
 
-def resume_route_job(spark: SparkSession, tables_dir: str, consumer_id: str = RESUMING_ROUTER) -> DataFrame:
-    """Records the stopped consumer has not processed yet, routed openly.
+def resume_route_job(spark: SparkSession, tables_dir: str, consumer_id: str = RESUMING_ROUTER, out_dir: str | None = None) -> DataFrame:
+    """Route and write the records that the stopped consumer has not processed yet, and return them.
 
-    Positions come from the consumer's latest commits; partitions it never
-    committed start at 0.  Routing is open on the configured field and prefix,
-    with no digit check.
+    The first run starts at the consumer's latest commits, and at 0 in partitions it never
+    committed.  Later runs in the same ``out_dir`` start where the one before ended, so an
+    immediate second run returns nothing.  Routing is open, with no digit check.
     """
-    spec = load_spec(spark, tables_dir, consumer_id)
+    spec = load_spec(spark, tables_dir, consumer_id).as_open()
     commits = read_commits(spark, table_path(tables_dir, "offset_commits")).where(
         (F.col("consumer_id") == F.lit(consumer_id)) & (F.col("topic") == F.lit(spec.source_topic))
     )
-    positions = committed_positions(commits).select("partition", "position")
-    recs = scan_topic(source_log(spark, tables_dir), spec.source_topic, ["value"]).select("partition", "offset", "value")
-    pending = join_small(recs, positions, ["partition"], "left").where(F.col("offset") >= F.coalesce(F.col("position"), F.lit(0)))
-    classes = R.routing_classes(pending.drop("position"), spec.field, spec.prefix, None, digit_check=False)
-    return _routed_output(classes)
+    folder = JobFolder(spark, "resume_route_job", out_dir)
+    before = committed_positions(commits).select("partition", "position")
+    if not run_route(spark, tables_dir, spec, False, folder, before):
+        return _routed_output(spark.createDataFrame([], OUTPUT_SCHEMA))
+    return _routed_output(folder.own("routes", OUTPUT_SCHEMA))
 
 
 # ---------------------------------------------------------------- configuration-driven routing
@@ -377,7 +423,11 @@ def config_routing_keys(spark: SparkSession, tables_dir: str, configs: DataFrame
     topics = configs.select("source_topic").distinct()
     log = source_log(spark, tables_dir).select("topic", "partition", "offset", "value")
     recs = records_once(join_small(log, topics.withColumnRenamed("source_topic", "topic"), ["topic"], "left_semi"), ["value"])
-    dec = decode_payload(recs).where("ok")
+    return with_config_keys(decode_payload(recs).where("ok"), configs)
+
+
+def with_config_keys(dec: DataFrame, configs: DataFrame) -> DataFrame:
+    """Decoded records under every configuration that reads and routes them."""
     cfg = configs.select(
         F.col("source_topic").alias("topic"), "consumer_id", "target_prefix", "field_name", "declared_values"
     )
@@ -392,10 +442,12 @@ def config_routing_keys(spark: SparkSession, tables_dir: str, configs: DataFrame
     return keyed.where(matches).withColumn("target_topic", F.concat(F.col("target_prefix"), F.col("route_key")))
 
 
-def config_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routed records under every valid configuration."""
+def config_route_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routed records under every valid configuration, written with their payloads."""
     routed = config_routing_keys(spark, tables_dir, valid_configs(spark, tables_dir))
-    return routed.select(
+    targets = JobFolder(spark, "config_route_job", out_dir).write(
+        "targets", routed.select("consumer_id", "partition", "offset", "target_topic", "value"), ("consumer_id",))
+    return targets.select(
         "consumer_id", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "target_topic"
     )
 
