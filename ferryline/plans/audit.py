@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ferryline.functions.avro import decode_payload
 from ferryline.operators.joins import join_small
+from ferryline.operators.reconcile import payload_hash
 from ferryline.operators.scan import Scan, ordered_scan
 from ferryline.plans.routing import committed_positions, source_log, target_log
+from ferryline.plans.sql_decode import decoded_sql
 from ferryline.sources.tables import read_commits, read_configs, table_path
-from ferryline.sources.topics import LOG_SCHEMA, RECORD_ID
+from ferryline.sources.topics import LOG_SCHEMA, RECORD_ID, records_once
 
 
 def _both_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +175,49 @@ def orphan_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+def event_time_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source partition: how far records lie behind the latest timestamp before them.
+
+    Percentiles are exact: the smallest delay that at least 99 % (99.9 %) of the records do not
+    exceed.  They come from running counts over the different delays, so no partition is
+    gathered in one task.
+    """
+    part = ["topic", "partition"]
+    records = records_once(source_log(spark, tables_dir), ["timestamp"]).select(*part, "offset", F.unix_micros("timestamp").alias("at_us"))
+    seen = ordered_scan(records, part, ["offset"], [Scan("max", "at_us", "latest")])
+    delays = seen.groupBy(*part, (F.col("latest") - F.col("at_us")).alias("delay")).agg(F.count("*").alias("n"))
+    ranked = ordered_scan(delays, part, ["delay"], [Scan("sum", "n", "up_to")])
+    totals = ranked.groupBy(*part).agg(F.sum("n").alias("records"))
+    held = ranked.join(totals, part)
+    return held.groupBy(*part).agg(
+        F.max("records").alias("records"),
+        F.sum(F.when(F.col("delay") > 0, F.col("n")).otherwise(0)).alias("late"),
+        F.min(F.when(F.col("up_to") * 100 >= F.col("records") * 99, F.col("delay"))).alias("p99_us"),
+        F.min(F.when(F.col("up_to") * 1000 >= F.col("records") * 999, F.col("delay"))).alias("p999_us"),
+        F.max("delay").alias("max_us"),
+    )
+
+
+def producer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source topic and producer: undecodable, unroutable and repeated messages.
+
+    Records are first counted per payload digest, so a producer with very many records, such as
+    those without a key, is summed in parts.
+    """
+    decoded = decode_payload(source_log(spark, tables_dir).select("topic", "partition", "offset", "key", "value"))
+    small = decoded.select("topic", "partition", "offset", "key", "ok", (F.col("random") < 0).alias("negative"),
+                           F.octet_length("value").alias("size"), payload_hash("value").alias("digest"))
+    records = records_once(small, ["key", "ok", "negative", "size", "digest"])
+    per_payload = records.groupBy("topic", "key", "digest").agg(
+        F.count("*").alias("n"), F.count(F.when(~F.col("ok"), 1)).alias("malformed"),
+        F.count(F.when(F.col("ok") & F.col("negative"), 1)).alias("bad_key"), F.sum("size").alias("bytes"))
+    return per_payload.groupBy("topic", F.col("key").alias("producer")).agg(
+        F.sum("n").alias("records"), F.sum("malformed").alias("malformed"), F.sum("bad_key").alias("bad_key"),
+        F.sum(F.when(F.col("digest").isNotNull(), F.col("n") - 1).otherwise(0)).alias("repeats"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _LOGS = """(SELECT 'source_log' AS log, * FROM source_log UNION ALL SELECT 'target_log' AS log, * FROM target_log)"""
@@ -213,3 +259,14 @@ e AS (SELECT c.*, coalesce((SELECT max(s."offset") + 1 FROM source_log s WHERE s
   AND s."partition" = c."partition" AND s."timestamp" <= c.committed_at), 0) AS log_end FROM c)
 SELECT consumer_id, topic, "partition", committed_at, "offset" AS position, log_end::BIGINT AS log_end,
   (log_end - "offset")::BIGINT AS lag FROM e"""
+
+EVENT_TIME_LATENESS_SQL = """WITH r AS (SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") AS at_us FROM source_log),
+d AS (SELECT topic, "partition", max(at_us) OVER (PARTITION BY topic, "partition" ORDER BY "offset") - at_us AS delay FROM r)
+SELECT topic, "partition", count(*)::BIGINT AS records, count(*) FILTER (WHERE delay > 0)::BIGINT AS late,
+  quantile_disc(delay, 0.99)::BIGINT AS p99_us, quantile_disc(delay, 0.999)::BIGINT AS p999_us, max(delay)::BIGINT AS max_us
+FROM d GROUP BY topic, "partition" """
+
+PRODUCER_REPORT_SQL = f"""SELECT topic, "key" AS producer, count(*)::BIGINT AS records, count(*) FILTER (WHERE NOT ok)::BIGINT AS malformed,
+  count(*) FILTER (WHERE ok AND random_val < 0)::BIGINT AS bad_key, (count(value) - count(DISTINCT value))::BIGINT AS repeats,
+  coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes
+FROM {decoded_sql('(SELECT DISTINCT topic, "partition", "offset", "key", value FROM source_log)')} GROUP BY topic, "key" """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ferryline.operators import metering as M
+from ferryline.sources.outputs import JobFolder
 from ferryline.sources.tables import probes_once, read_probes, table_path
 
 
@@ -13,9 +14,9 @@ def probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return probes_once(read_probes(spark, table_path(tables_dir, "meter_probes")))
 
 
-def measure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-burst throughput of each measuring job."""
-    return M.throughput(probes(spark, tables_dir))
+def measure_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-burst throughput of each measuring job, written as a report."""
+    return JobFolder(spark, "measure_job", out_dir).write("report", M.throughput(probes(spark, tables_dir)))
 
 
 def idle_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

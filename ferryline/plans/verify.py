@@ -16,9 +16,11 @@ from ferryline.functions.avro import decode_payload
 from ferryline.functions.text import is_all_digits, status_line, topic_name, utf8_text
 from ferryline.operators import reconcile as V
 from ferryline.operators.joins import join_small
+from ferryline.operators.scan import Scan, ordered_scan
 from ferryline.plans.config import RouteSpec
 from ferryline.plans.sql_decode import SENSOR_DECODED_SQL, decoded_sql
 from ferryline.plans.routing import config_routing_keys, main_spec, source_log, target_log, valid_configs
+from ferryline.sources.outputs import JobFolder
 from ferryline.sources.topics import read_targets, records_once
 
 # Open routing of both source topics: the prefix each one routes to.
@@ -55,16 +57,36 @@ def tag_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_tagged(spark, tables_dir).select("topic", "w", "partition", "offset", "value")
 
 
-def verify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per declared topic: sent, received, missing, unexpected and verified."""
-    return V.multiset_summary(main_counts(spark, tables_dir)).select(
-        "topic", "sent", "received", "missing", "unexpected", "verified"
-    )
-
+def write_verdicts(tagged: DataFrame, folder: JobFolder, keys: tuple[str, ...] = ("topic",), parity: bool = False) -> DataFrame:
+    """Write the table ``unmatched`` of a verification and then ``status``, one row per topic, which is returned.
 
-def verify_parity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    Payloads are shuffled once, for ``unmatched``; the status takes what it has from there and
+    adds the numbers of records on both sides.
+    """
+    counts = V.payload_counts(tagged, keys)
+    unmatched = folder.write("unmatched", (V.parity_unmatched if parity else V.multiset_unmatched)(counts))
+    totals = tagged.groupBy(*keys).agg(F.count(F.when(F.col("w") == V.SENT, 1)).alias("sent"), F.count(F.when(F.col("w") == V.RECEIVED, 1)).alias("received"))
+    if parity:
+        found = {"unmatched": F.count("*")}
+    else:
+        found = {"missing": F.sum(F.greatest("net", F.lit(0))), "unexpected": F.sum(F.greatest(-F.col("net"), F.lit(0)))}
+    left = unmatched.groupBy(*[F.col(k).alias(f"of_{k}") for k in keys]).agg(*[c.cast("bigint").alias(k) for k, c in found.items()])
+    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
+    status = totals.join(left, same, "left").select(*keys, "sent", "received", *[F.coalesce(k, F.lit(0).cast("bigint")).alias(k) for k in found])
+    verified = F.lit(True)
+    for k in found:
+        verified = verified & (F.col(k) == 0)
+    return folder.write("status", status.withColumn("verified", verified))
+
+
+def verify_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per declared topic: sent, received, missing, unexpected and verified; unmatched payloads are written beside it."""
+    return write_verdicts(main_tagged(spark, tables_dir), JobFolder(spark, "verify_job", out_dir))
+
+
+def verify_parity_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per declared topic in the mode where any two equal payloads cancel."""
-    return V.parity_summary(main_counts(spark, tables_dir)).select("topic", "sent", "received", "unmatched", "verified")
+    return write_verdicts(main_tagged(spark, tables_dir), JobFolder(spark, "verify_parity_job", out_dir), parity=True)
 
 
 def reconcile_multiset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,32 +136,25 @@ def verify_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def all_topics_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def all_topics_tagged(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """Both source topics routed openly with the digit check, against the whole target log."""
     log = source_log(spark, tables_dir).where(F.col("topic").isin(list(OPEN_PREFIXES)))
-    dec = decode_payload(records_once(log, ["value"])).where("ok")
+    dec = decode_payload(records_once(log, ["value", *columns])).where("ok")
     key = F.col("random").cast("string")
     prefix = F.lit(None).cast("string")
     for topic, p in OPEN_PREFIXES.items():
         prefix = F.when(F.col("topic") == topic, F.lit(p)).otherwise(prefix)
-    sent = dec.where(is_all_digits(key)).select(topic_name(prefix, key).alias("topic"), "partition", "offset", "value")
-    received = records_once(target_log(spark, tables_dir), ["value"])
-    return V.tag_sides(sent, received)
+    sent = dec.where(is_all_digits(key)).select(topic_name(prefix, key).alias("topic"), "partition", "offset", "value", *columns)
+    received = records_once(target_log(spark, tables_dir), ["value", *columns])
+    return V.tag_sides(sent, received, columns)
 
 
-def verify_all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def verify_all_topics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status of every target topic of both sources under open routing."""
-    return V.multiset_summary(V.payload_counts(all_topics_tagged(spark, tables_dir))).select(
-        "topic", "sent", "received", "missing", "unexpected", "verified"
-    )
+    return write_verdicts(all_topics_tagged(spark, tables_dir), JobFolder(spark, "verify_all_topics", out_dir))
 
 
-def verify_all_topics_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table of unmatched payloads for all topics."""
-    return V.multiset_unmatched(V.payload_counts(all_topics_tagged(spark, tables_dir))).select("topic", "value", "net")
-
-
-def config_verify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def config_verify_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Verify every valid closed configuration that has verification switched on."""
     configs = valid_configs(spark, tables_dir).where(F.col("verify") & F.col("declared_values").isNotNull())
     sent = config_routing_keys(spark, tables_dir, configs).select(
@@ -150,9 +165,7 @@ def config_verify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = records_once(join_small(target_log(spark, tables_dir), names, ["topic"], "left_semi"), ["value"])
     received = join_small(targets, wanted, ["topic"])
     tagged = V.tag_sides(sent, received, ("consumer_id",))
-    return V.multiset_summary(V.payload_counts(tagged, ("consumer_id", "topic")), ("consumer_id", "topic")).select(
-        "consumer_id", "topic", "sent", "received", "missing", "unexpected", "verified"
-    )
+    return write_verdicts(tagged, JobFolder(spark, "config_verify_job", out_dir), ("consumer_id", "topic"))
 
 
 # ---------------------------------------------------------------- target-log inspection
@@ -273,6 +286,24 @@ def loss_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.losses_by_hour(V.pair_copies(tagged)).select("topic", "hour", "sent", "missing", "unexpected")
 
 
+def order_preservation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target topic and partition: traced messages, how many were overtaken, and how far they fell behind.
+
+    Only messages whose payload occurs once on each side, in the same partition, can be traced.
+    """
+    tagged = all_topics_tagged(spark, tables_dir).withColumn("value", V.payload_hash("value"))
+    sides = {"sent": V.SENT, "received": V.RECEIVED}
+    once = tagged.groupBy("topic", "value").agg(
+        *[F.count(F.when(F.col("w") == w, 1)).alias(name) for name, w in sides.items()],
+        *[F.max(F.when(F.col("w") == w, F.col(c))).alias(f"{name}_{c}") for name, w in sides.items() for c in ("partition", "offset")])
+    traced = once.where("sent = 1 AND received = 1 AND sent_partition = received_partition").select(
+        "topic", F.col("sent_partition").alias("partition"), "sent_offset", "received_offset")
+    seen = ordered_scan(traced, ["topic", "partition"], ["received_offset"], [Scan("max", "sent_offset", "furthest")])
+    behind = F.col("furthest") - F.col("sent_offset")
+    return seen.groupBy("topic", "partition").agg(
+        F.count("*").alias("traced"), F.count(F.when(behind > 0, 1)).alias("overtaken"), F.max(behind).alias("furthest"))
+
+
 # ---------------------------------------------------------------- status board
 
 def running_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,14 +386,33 @@ p AS (SELECT *, sum(abs(net) - abs(net - w)) OVER (PARTITION BY topic ORDER BY "
 SELECT topic, CASE WHEN w = 1 THEN 'sent' ELSE 'received' END AS side, "partition", "offset", "timestamp" AS at,
   pending::BIGINT AS pending, pending = 0 AS verified FROM p"""
 
-_ALL = f"""WITH d AS (SELECT topic, "partition", "offset", value, random_val::INTEGER::VARCHAR AS route_key
-  FROM {decoded_sql('(SELECT DISTINCT topic, "partition", "offset", value FROM source_log WHERE topic IN (\'sensor_feed\', \'ledger_feed\'))')} WHERE ok),
-tagged AS (SELECT CASE WHEN topic = 'sensor_feed' THEN 'random' ELSE 'lane_' END || route_key AS topic, 1 AS w, value
-  FROM d WHERE regexp_full_match(route_key, '[0-9]+')
-  UNION ALL SELECT topic, -1, value FROM (SELECT DISTINCT topic, "partition", "offset", value FROM target_log)),
+ALL_SIDES_SQL = f"""WITH d AS (SELECT topic, "partition", "offset", value, "timestamp", random_val::INTEGER::VARCHAR AS route_key
+  FROM {decoded_sql('(SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM source_log WHERE topic IN (\'sensor_feed\', \'ledger_feed\'))')} WHERE ok),
+tagged AS (SELECT CASE WHEN topic = 'sensor_feed' THEN 'random' ELSE 'lane_' END || route_key AS topic, 1 AS w,
+  "partition", "offset", value, "timestamp" FROM d WHERE regexp_full_match(route_key, '[0-9]+')
+  UNION ALL SELECT topic, -1, "partition", "offset", value, "timestamp"
+  FROM (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM target_log))"""
+
+_ALL = f"""{ALL_SIDES_SQL},
 counts AS (SELECT topic, value, count(*) FILTER (WHERE w = 1) AS sent, count(*) FILTER (WHERE w = -1) AS received
   FROM tagged GROUP BY topic, value)"""
 
+# What a relay of both source topics hands to the broker.
+RELAYED_SQL = f"""SELECT CASE WHEN topic = 'sensor_feed' THEN 'random' ELSE 'lane_' END || random_val::INTEGER::VARCHAR AS topic, "partition", "key", value
+FROM {decoded_sql('(SELECT DISTINCT topic, "partition", "offset", "key", value FROM source_log WHERE topic IN (\'sensor_feed\', \'ledger_feed\'))')}
+WHERE ok AND random_val >= 0"""
+
+WAITING_SQL = f"SELECT topic, value FROM ({RECONCILE_PARITY_SQL})"
+
+ORDER_PRESERVATION_SQL = f"""{ALL_SIDES_SQL},
+u AS (SELECT topic, "partition", w, "offset", value FROM tagged
+  QUALIFY count(*) FILTER (WHERE w = 1) OVER (PARTITION BY topic, value) = 1 AND count(*) FILTER (WHERE w = -1) OVER (PARTITION BY topic, value) = 1),
+p AS (SELECT a.topic, a."partition", a."offset" AS src, b."offset" AS dst FROM u a JOIN u b
+  ON a.topic = b.topic AND a."partition" = b."partition" AND a.value IS NOT DISTINCT FROM b.value WHERE a.w = 1 AND b.w = -1),
+m AS (SELECT *, max(src) OVER (PARTITION BY topic, "partition" ORDER BY dst) - src AS behind FROM p)
+SELECT topic, "partition", count(*)::BIGINT AS traced, count(*) FILTER (WHERE behind > 0)::BIGINT AS overtaken, max(behind)::BIGINT AS furthest
+FROM m GROUP BY topic, "partition" """
+
 VERIFY_ALL_TOPICS_SQL = f"""{_ALL} SELECT topic, sum(sent)::BIGINT AS sent, sum(received)::BIGINT AS received,
   sum(greatest(sent - received, 0))::BIGINT AS missing, sum(greatest(received - sent, 0))::BIGINT AS unexpected,
   sum(greatest(sent - received, 0)) = 0 AND sum(greatest(received - sent, 0)) = 0 AS verified

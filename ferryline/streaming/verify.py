@@ -1,51 +1,37 @@
 """Continuous reconciliation of a source topic with its declared target topics.
 
-Both logs arrive as streams.  The verifier keeps, in Spark's state store,
-the running net of every unmatched payload, ``net`` = sent minus received
-copies so far, keyed by ``(topic, value)``.  A key whose net returns to zero
-is removed, so the state holds only unmatched payloads, and a micro-batch
-touches only the keys it brings; nothing expires, so a partner that arrives
-many batches later still cancels its payload.
-
-Each micro-batch emits one change ``(topic, value, before, after)`` per key
-it touched.  The changes are appended under their batch id, and the status
-board, one row per topic with its pending count, is updated from them and
-written as the version of this batch.  A retried batch starts again from the
-state of the previous batch and overwrites its own outputs, so it changes
-nothing.  The current unmatched table is the latest change of each key.
+Both logs arrive as streams.  The verifier keeps a table of the payloads that still wait
+for a partner.  It is log-structured: every micro-batch sums its own arrivals per topic and
+payload and appends the sums as changes, and every ``COMPACT_EVERY`` batches the changes
+are folded into a new base, which leaves out what has cancelled.  Nothing expires, so a partner that
+arrives many batches later still cancels its payload.  All of it is plain aggregation and
+joins; a micro-batch looks up only the payloads it brings.
+
+In the copy-for-copy mode a payload's number is the copies sent minus those received.  In the
+parity mode any two equal payloads cancel, whichever side they came from, and the number is the
+count of arrivals modulo two.
+
+The status board, one row per topic with its pending count, is written as a version per
+batch.  A retried batch reads only what earlier batches wrote and replaces its own outputs, so
+it changes nothing.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ferryline.functions.avro import decode_payload
 from ferryline.functions.text import topic_name
 from ferryline.operators import reconcile as V
 from ferryline.plans.config import RouteSpec
-from ferryline.streaming.common import (
-    has_batches,
-    latest_version,
-    read_batches,
-    read_log_stream,
-    read_version,
-    records_once_stream,
-    write_batch,
-    write_version,
-)
+from ferryline.streaming.common import latest_version, read_log_stream, read_version, records_once_stream, versions, write_version
 
-# The state function runs inside tasks; ship it by value so that executors
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+COMPACT_EVERY = 16
 
 PENDING_SCHEMA = T.StructType(
     [T.StructField("topic", T.StringType()), T.StructField("value", T.BinaryType()), T.StructField("net", T.LongType())]
@@ -58,17 +44,6 @@ BOARD_SCHEMA = T.StructType(
     ]
 )
 BOARD_STATE_SCHEMA = T.StructType(BOARD_SCHEMA.fields + [T.StructField("pending", T.LongType())])
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("before", T.LongType()),
-        T.StructField("after", T.LongType()),
-        T.StructField("at", T.TimestampType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType([T.StructField("net", T.LongType())])
-_BATCH_ID = "batch_id"
 
 
 def arrivals_stream(spark: SparkSession, source_path: str, target_path: str, spec: RouteSpec,
@@ -86,82 +61,76 @@ def arrivals_stream(spark: SparkSession, source_path: str, target_path: str, spe
     return sent.unionByName(received)
 
 
-def fold_payload(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add one payload's arrivals of a batch to its running net; forget it at zero."""
-    before = int(state.get[0]) if state.exists else 0
-    net, last = before, None
-    for pdf in arrivals:
-        net += int(pdf["w"].sum())
-        m = pdf["at"].max()
-        if not pd.isna(m) and (last is None or m > last):
-            last = m
-    if net == 0:
-        if state.exists:
-            state.remove()
-    else:
-        state.update((net,))
-    yield pd.DataFrame({"topic": [key[0]], "value": [key[1]], "before": [before], "after": [net], "at": [last]})
-
-
-def apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, changes_path: str, board_path: str) -> None:
-    """Append one batch's payload changes and fold them into the status board."""
-    changes = changes.persist()
+def _settled(net: Column, parity: bool) -> Column:
+    """What is left of a payload's summed arrivals."""
+    return F.pmod(net, F.lit(2)).cast("bigint") if parity else net
+
+
+def pending_table(spark: SparkSession, path: str, parity: bool = False, before: int | None = None,
+                  keys: DataFrame | None = None) -> DataFrame:
+    """Payloads that wait for a partner, with their number ``net``.
+
+    ``before`` leaves out that batch and later ones; ``keys`` (``topic, value``) restricts the look-up to
+    those payloads.
+    """
+    base = latest_version(spark, f"{path}/base", before)
+    later = [v for v in versions(spark, f"{path}/changes") if (base is None or v > base) and (before is None or v < before)]
+    parts = [read_version(spark, f"{path}/changes", v, PENDING_SCHEMA) for v in later]
+    if base is not None:
+        parts.append(read_version(spark, f"{path}/base", base, PENDING_SCHEMA))
+    if not parts:
+        return spark.createDataFrame([], PENDING_SCHEMA)
+    rows = reduce(DataFrame.unionByName, parts)
+    if keys is not None:
+        wanted = keys.select(F.col("topic").alias("t"), F.col("value").alias("v"))
+        rows = rows.join(wanted, (F.col("topic") == F.col("t")) & F.col("value").eqNullSafe(F.col("v")), "left_semi")
+    summed = rows.groupBy("topic", "value").agg(F.sum("net").alias("net"))
+    return summed.select("topic", "value", _settled(F.col("net"), parity).alias("net")).where("net <> 0")
+
+
+def apply_arrivals(spark: SparkSession, arrivals: DataFrame, batch_id: int, pending_path: str, board_path: str, parity: bool = False) -> None:
+    """Add one batch of arrivals (``topic, w, value, at``) to the pending table and the board."""
+    weight = F.lit(1).cast("bigint") if parity else F.col("w").cast("bigint")
+    changes = arrivals.groupBy("topic", "value").agg(F.sum(weight).alias("net"), F.max("at").alias("at")).persist()
     try:
-        write_batch(changes.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")), changes_path, batch_id)
+        before = pending_table(spark, pending_path, parity, batch_id, changes)
+        write_version(changes.select(*PENDING_SCHEMA.names), f"{pending_path}/changes", batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            write_version(pending_table(spark, pending_path, parity, batch_id + 1), f"{pending_path}/base", batch_id)
+
+        old = before.select(F.col("topic").alias("t"), F.col("value").alias("v"), F.col("net").alias("was"))
+        both = changes.join(old, (F.col("topic") == F.col("t")) & F.col("value").eqNullSafe(F.col("v")), "left")
+        was = F.coalesce("was", F.lit(0).cast("bigint"))
+        delta = both.groupBy("topic").agg(
+            F.sum(F.abs(_settled(was + F.col("net"), parity)) - F.abs(was)).alias("delta"), F.max("at").alias("batch_at"))
         board_v = latest_version(spark, board_path, before=batch_id)
         board = (
             read_version(spark, board_path, board_v, BOARD_STATE_SCHEMA)
             if board_v is not None
             else spark.createDataFrame([], BOARD_STATE_SCHEMA)
         )
-        delta = changes.groupBy("topic").agg(
-            F.sum(F.abs("after") - F.abs("before")).alias("delta"), F.max("at").alias("batch_at")
-        )
-        pending = F.coalesce(F.col("old_pending"), F.lit(0)) + F.col("delta")
-        updated = delta.join(
-            board.select("topic", F.col("checked_at").alias("old_at"), F.col("pending").alias("old_pending")), "topic", "left"
-        ).select(
-            "topic",
-            F.greatest(F.col("batch_at"), F.col("old_at")).alias("checked_at"),
-            (pending == 0).alias("verified"),
-            pending.cast("bigint").alias("pending"),
-        )
-        kept = board.join(delta.select("topic"), "topic", "left_anti")
-        write_version(kept.unionByName(updated), board_path, batch_id)
+        pending = F.coalesce("pending", F.lit(0).cast("bigint")) + F.coalesce("delta", F.lit(0).cast("bigint"))
+        write_version(board.join(delta, "topic", "full").select(
+            "topic", F.greatest("batch_at", "checked_at").alias("checked_at"), (pending == 0).alias("verified"), pending.alias("pending")), board_path, batch_id)
     finally:
         changes.unpersist()
 
 
 def start_verify_stream(spark: SparkSession, source_path: str, target_path: str, pending_path: str,
                         board_path: str, checkpoint_path: str, spec: RouteSpec,
-                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Reconcile continuously; see the module docstring.
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        parity: bool = False) -> StreamingQuery:
+    """Reconcile continuously, copy for copy or in the parity mode; see the module docstring.
 
-    ``pending_path`` receives the per-batch payload changes (read the
-    unmatched table with :func:`pending_table`), ``board_path`` the board.
+    Read the payloads that wait with :func:`pending_table` from ``pending_path``, and
+    the board with :func:`current_table` from ``board_path``.
     """
     stream = arrivals_stream(spark, source_path, target_path, spec, max_files_per_trigger)
-    changes = stream.groupBy("topic", "value").applyInPandasWithState(
-        fold_payload, CHANGE_SCHEMA, _STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
-    )
-    w = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: apply_changes(spark, b, i, pending_path, board_path))
-        .option("checkpointLocation", checkpoint_path)
-    )
+    w = stream.writeStream.foreachBatch(lambda b, i: apply_arrivals(spark, b, i, pending_path, board_path, parity)).option(
+        "checkpointLocation", checkpoint_path)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def pending_table(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The unmatched payloads now: each key's latest change, where its net is not zero."""
-    if not has_batches(spark, changes_path):
-        return spark.createDataFrame([], PENDING_SCHEMA)
-    schema = T.StructType(CHANGE_SCHEMA.fields + [T.StructField(_BATCH_ID, T.LongType())])
-    changes = read_batches(spark, changes_path, schema)
-    latest = changes.groupBy("topic", "value").agg(F.max_by("after", _BATCH_ID).alias("net"))
-    return latest.where(F.col("net") != 0)
-
-
 def current_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newest version of a versioned table such as the board (empty before the first batch)."""
     v = latest_version(spark, path)

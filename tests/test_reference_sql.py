@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ferryline.plans import audit, metering, routing, verify
+from ferryline.plans import audit, metering, routing, runs, verify
 from tests.reference import compare
 
 CASES = {
@@ -41,6 +41,11 @@ CASES = {
     "misrouted_messages": (verify.misrouted_messages, verify.MISROUTED_MESSAGES_SQL),
     "misroute_matrix": (verify.misroute_matrix, verify.MISROUTE_MATRIX_SQL),
     "source_duplicates": (verify.source_duplicates, verify.SOURCE_DUPLICATES_SQL),
+    "order_preservation": (verify.order_preservation, verify.ORDER_PRESERVATION_SQL),
+    "event_time_lateness": (audit.event_time_lateness, audit.EVENT_TIME_LATENESS_SQL),
+    "producer_report": (audit.producer_report, audit.PRODUCER_REPORT_SQL),
+    "route_strict_job": (runs.route_strict_job, runs.ROUTE_STRICT_JOB_SQL),
+    "target_repair_job": (runs.target_repair_job, runs.TARGET_REPAIR_JOB_SQL),
     "repeated_records": (audit.repeated_records, audit.REPEATED_RECORDS_SQL),
     "offset_gaps": (audit.offset_gaps, audit.OFFSET_GAPS_SQL),
     "topic_catalog": (audit.topic_catalog, audit.TOPIC_CATALOG_SQL),
