@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.llm.rows import column, packed, stored, table, unpacked
@@ -15,8 +15,8 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
 
     A line also has to stand on ``min_pages`` of them, or on a site of few pages every
     line would count as boilerplate.  Lines are compared exactly; blank ones always
-    stay.  Pages of a site with the same text count once, or many copies of a text would
-    make boilerplate of all its lines.  Pages without a site form one site.  A null text stays null and an empty one empty.  ``dropped_lines`` counts
+    stay.  Copies of a page count once, near copies included, or many copies of a text would
+    make boilerplate of all its lines: pages are told apart by their ``signature``.  Pages without a site form one site.  A null text stays null and an empty one empty.  ``dropped_lines`` counts
     the lines removed from the page; it and the new text replace columns of those
     names, and all other columns stay.
 
@@ -28,11 +28,10 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     page_text = F.col("row").getField(text)
     lines = F.split(page_text, "\n")
     line_keys = F.array_distinct(F.transform(lines, _line_key))
-    different = stored(pages.select("site", F.md5(page_text).alias("digest"), line_keys.alias("line_keys")).distinct())
-    totals = different.groupBy("site").agg(F.count("*").alias("pages"))
+    different = stored(pages.select("site", signature(page_text).alias("page"), F.explode_outer(line_keys).alias("line")).distinct())
+    totals = different.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     boilerplate = (
-        different.select("site", F.explode("line_keys").alias("line"))
-        .groupBy("site", "line").agg(F.count("*").alias("on_pages"))
+        different.groupBy("site", "line").agg(F.count("*").alias("on_pages"))
         .where((F.col("on_pages") >= min_pages) & F.col("line").isNotNull())
         .join(totals, "site")
         .where(F.col("on_pages") > max_ratio * F.col("pages"))
@@ -49,7 +48,17 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     })
 
 
-def _line_key(line):
+def signature(text: Column) -> Column:
+    """The smallest hash of a text's pairs of neighbouring words.
+
+    Different texts hardly ever share it.  Two near copies do if the pair stands in both, so
+    with one word in twenty changed about nine copies in ten have the same.
+    """
+    words = F.split(F.coalesce(text, F.lit("")), r"\s+")
+    return F.array_min(F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b)))
+
+
+def _line_key(line: Column) -> Column:
     """64-bit hash of a line; null for a blank one."""
     return F.when(F.trim(line) != "", F.xxhash64(line))
 
