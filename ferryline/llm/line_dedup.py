@@ -28,7 +28,8 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     page_text = F.col("row").getField(text)
     lines = F.split(page_text, "\n")
     line_keys = F.array_distinct(F.transform(lines, _line_key))
-    different = stored(pages.select("site", signature(page_text).alias("page"), F.explode_outer(line_keys).alias("line")).distinct())
+    signed = pages.select("site", signature(page_text).alias("page"), line_keys.alias("lines"))  # once per page, not per line
+    different = stored(signed.select("site", "page", F.explode_outer("lines").alias("line")).distinct())
     totals = different.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     boilerplate = (
         different.groupBy("site", "line").agg(F.count("*").alias("on_pages"))
