@@ -8,6 +8,8 @@ before deduplication and only the small derived columns are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -228,21 +230,21 @@ def rebalance(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
 
 # ---------------------------------------------------------------- traffic reports
 
-def _decoded_small(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """Decoded records of a topic with payload size instead of payload, each once.
+def _decoded_small(spark: SparkSession, tables_dir: str, topic: str, fields: Sequence[str] = MESSAGE_SCHEMA.field_names) -> DataFrame:
+    """The needed fields of a topic's records with payload size instead of payload, each record once.
 
     Decoding before deduplication keeps the payload bytes out of the shuffle.
     """
     log = source_log(spark, tables_dir).where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value")
     dec = decode_payload(log).select(
-        "topic", "partition", "offset", "ok", "id", "random", "data", F.octet_length("value").alias("size")
+        "topic", "partition", "offset", "ok", *fields, F.octet_length("value").alias("size")
     )
-    return records_once(dec, ["ok", "id", "random", "data", "size"])
+    return records_once(dec, ["ok", *fields, "size"])
 
 
 def key_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, bytes and share of decodable traffic per routing key value."""
-    dec = _decoded_small(spark, tables_dir, "sensor_feed").where("ok").select(
+    dec = _decoded_small(spark, tables_dir, "sensor_feed", ["random"]).where("ok").select(
         F.col("random").cast("string").alias("route_key"), "size"
     )
     per_key = dec.groupBy("route_key").agg(F.count(F.lit(1)).alias("records"), F.sum("size").cast("bigint").alias("bytes"))
@@ -253,7 +255,7 @@ def key_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _routed_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """route_job's routed records as (target_topic, size), payload bytes left behind."""
     spec = main_spec(spark, tables_dir)
-    dec = _decoded_small(spark, tables_dir, spec.source_topic).where("ok")
+    dec = _decoded_small(spark, tables_dir, spec.source_topic, [spec.field]).where("ok")
     key = F.col(spec.field).cast("string")
     return dec.where(is_all_digits(key)).select(topic_name(spec.prefix, key).alias("target_topic"), "size")
 
@@ -337,7 +339,7 @@ def routing_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dropped_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values closed routing drops, with the records and bytes each loses."""
     spec = main_spec(spark, tables_dir)
-    dec = _decoded_small(spark, tables_dir, spec.source_topic).where("ok")
+    dec = _decoded_small(spark, tables_dir, spec.source_topic, [spec.field]).where("ok")
     key = F.col(spec.field).cast("string")
     return dec.where(~key.isin(list(spec.values))).groupBy(key.alias("route_key")).agg(
         F.count(F.lit(1)).alias("records"), F.sum("size").cast("bigint").alias("bytes")
