@@ -91,8 +91,7 @@ def extract_route_key(spark: SparkSession, tables_dir: str, topic: str = "sensor
 def validate_route_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable sensor_feed records whose key is not all ASCII digits."""
     spec = main_spec(spark, tables_dir)
-    keyed = R.extract_route_key(scan_topic(source_log(spark, tables_dir), spec.source_topic, ["value"]).select("partition", "offset", "value"), spec.field)
-    return keyed.where(~is_all_digits(F.col("route_key"))).select("partition", "offset", "route_key")
+    return _route_keys(spark, tables_dir, spec).where(~is_all_digits(F.col("route_key")))
 
 
 # ---------------------------------------------------------------- routing
@@ -111,9 +110,8 @@ def _routed_output(classes: DataFrame) -> DataFrame:
 
 def route_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target topic for every decodable record, negative keys included."""
-    spec = main_spec(spark, tables_dir).as_open()
-    classes = route_classes(spark, tables_dir, spec, digit_check=False)
-    return classes.where(F.col("status") == R.ROUTED).select("partition", "offset", "route_key", "target_topic")
+    spec = main_spec(spark, tables_dir)
+    return R.route_open(_route_keys(spark, tables_dir, spec), spec.prefix)
 
 
 def routed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,6 +240,12 @@ def _decoded_small(spark: SparkSession, tables_dir: str, topic: str, fields: Seq
     return records_once(dec, ["ok", *fields, "size"])
 
 
+def _route_keys(spark: SparkSession, tables_dir: str, spec: RouteSpec) -> DataFrame:
+    """The key of every decodable record of the spec's source topic."""
+    dec = _decoded_small(spark, tables_dir, spec.source_topic, [spec.field]).where("ok")
+    return dec.select("partition", "offset", F.col(spec.field).cast("string").alias("route_key"))
+
+
 def key_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, bytes and share of decodable traffic per routing key value."""
     dec = _decoded_small(spark, tables_dir, "sensor_feed", ["random"]).where("ok").select(
