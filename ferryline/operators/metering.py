@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.operators.scan import Scan, ordered_scan
+from ferryline.operators.scan import Scan, ordered_scan, ranked_values
 
 READ = "read"
 WRITTEN = "written"
@@ -188,3 +188,36 @@ def unmatched_probes(probes: DataFrame) -> DataFrame:
         F.count(F.when((F.col("r") == 0) & (F.col("w") == 1), 1)).alias("write_only"),
         F.count(F.when((F.col("r") == 1) & (F.col("w") == 1), 1)).alias("both"),
     )
+
+
+IN_FLIGHT_CAP = 5_000
+
+
+def in_flight(probes: DataFrame, cap: int = IN_FLIGHT_CAP) -> DataFrame:
+    """How long a router holds the messages of each source partition, and how many at once.
+
+    A message is held from its earliest read to its latest write, both instants included.
+    Those without one of the two, or written before they were read, are left out.
+    The number held is a running sum over arrivals and departures, in time order.
+    """
+    part = ["consumer_id", "src_topic", "src_partition"]
+    spans = with_micros(probes).groupBy("consumer_id", *MESSAGE).agg(
+        F.min(F.when(F.col("kind") == READ, F.col("at_us"))).alias("start"),
+        F.max(F.when(F.col("kind") == WRITTEN, F.col("at_us"))).alias("end"),
+    ).where("start <= end")
+    held = ranked_values(spans.select(*part, (F.col("end") - F.col("start")).alias("held")), part, "held")
+    times = held.groupBy(*part).agg(
+        F.max("total").alias("messages"),
+        F.min(F.when(F.col("up_to") * 2 >= F.col("total"), F.col("held"))).alias("p50_us"),
+        F.min(F.when(F.col("up_to") * 100 >= F.col("total") * 99, F.col("held"))).alias("p99_us"),
+        F.max("held").alias("max_us"),
+    )
+    moves = spans.select(*part, F.inline(F.array(
+        F.struct(F.col("start").alias("instant"), F.lit(1).alias("change")),
+        F.struct((F.col("end") + 1).alias("instant"), F.lit(-1).alias("change")))))
+    moves = moves.groupBy(*part, "instant").agg(F.sum("change").alias("change"))
+    load = ordered_scan(moves, part, ["instant"], [Scan("sum", "change", "load")])
+    top = load.groupBy(*part).agg(F.max(F.struct("load", (-F.col("instant")).alias("before"))).alias("top"))
+    return times.join(top, part).select(
+        *part, "messages", "p50_us", "p99_us", "max_us", F.col("top.load").alias("peak"),
+        F.timestamp_micros(-F.col("top.before")).alias("peak_at"), (F.col("top.load") > cap).alias("over_cap"))

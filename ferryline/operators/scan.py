@@ -145,3 +145,16 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
         whole = F.greatest(inside, carry) if kind == "max" else inside + F.coalesce(carry, F.lit(0))
         results.append(whole.alias(s.target))
     return rows.select(*df.columns, *results)
+
+
+def ranked_values(df: DataFrame, group: Sequence[str], value: str, *extra: Column) -> DataFrame:
+    """The different values of a BIGINT column per group, with counts that give exact quantiles.
+
+    ``n`` rows have the value, ``up_to`` rows have it or a smaller one, and the group has ``total`` rows.
+    So the smallest value that at least 99 % of the rows do not exceed is the smallest with
+    ``up_to * 100 >= total * 99``.  ``extra`` aggregates are added per value.
+    """
+    group = list(group)
+    counted = df.groupBy(*group, value).agg(F.count("*").alias("n"), *extra)
+    ranked = ordered_scan(counted, group, [value], [Scan("sum", "n", "up_to")])
+    return ranked.join(ranked.groupBy(*group).agg(F.sum("n").alias("total")), group)

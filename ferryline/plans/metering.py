@@ -51,6 +51,11 @@ def unmatched_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.unmatched_probes(probes(spark, tables_dir))
 
 
+def in_flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time that messages are held, and the most held at once, per measuring job and source partition."""
+    return M.in_flight(probes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _P = "WITH p AS (SELECT DISTINCT * FROM meter_probes)"
@@ -98,3 +103,15 @@ CAUGHT_UP_POINTS_SQL = f"""{_P}, b AS (SELECT *,
   FROM p WINDOW o AS (PARTITION BY consumer_id ORDER BY "at", CASE WHEN kind = 'read' THEN 0 ELSE 1 END, probe_id
     ROWS UNBOUNDED PRECEDING))
 SELECT consumer_id, probe_id, "at", written::BIGINT AS written FROM b WHERE kind = 'written' AND balance = 0"""
+
+IN_FLIGHT_REPORT_SQL = f"""{_P}, m AS (SELECT consumer_id, src_topic, src_partition, src_offset,
+  epoch_us(min("at") FILTER (WHERE kind = 'read')) AS a, epoch_us(max("at") FILTER (WHERE kind = 'written')) AS b
+  FROM p GROUP BY ALL HAVING a <= b),
+t AS (SELECT consumer_id, src_topic, src_partition, count(*)::BIGINT AS messages, quantile_disc(b - a, 0.5)::BIGINT AS p50_us,
+  quantile_disc(b - a, 0.99)::BIGINT AS p99_us, max(b - a)::BIGINT AS max_us FROM m GROUP BY ALL),
+e AS (SELECT consumer_id, src_topic, src_partition, a AS i, 1 AS d FROM m
+  UNION ALL SELECT consumer_id, src_topic, src_partition, b + 1, -1 FROM m),
+l AS (SELECT consumer_id, src_topic, src_partition, i, sum(d) OVER (PARTITION BY consumer_id, src_topic, src_partition ORDER BY i) AS n FROM e),
+k AS (SELECT DISTINCT * FROM l QUALIFY row_number() OVER (PARTITION BY consumer_id, src_topic, src_partition ORDER BY n DESC, i) = 1)
+SELECT consumer_id, src_topic, src_partition, messages, p50_us, p99_us, max_us, n::BIGINT AS peak, make_timestamp(i) AS peak_at, n > 5000 AS over_cap
+FROM t JOIN k USING (consumer_id, src_topic, src_partition)"""

@@ -1,10 +1,10 @@
-"""Jobs that run a router from end to end, stop it at a bad record, or mend what it left behind."""
+"""Jobs that run a router from end to end, stop it at a bad record, mend what it left behind, or rebuild its sources."""
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,11 +13,11 @@ from ferryline.operators import reconcile as V
 from ferryline.operators import routing as R
 from ferryline.operators.joins import join_small
 from ferryline.operators.scan import Scan, materialize, ordered_scan
-from ferryline.plans.routing import config_validation, main_spec, source_log, valid_configs, with_config_keys
+from ferryline.plans.routing import config_validation, main_spec, source_log, target_log, valid_configs, with_config_keys
 from ferryline.plans.sql_decode import SENSOR_DECODED_SQL
-from ferryline.plans.verify import ALL_SIDES_SQL, all_topics_tagged
+from ferryline.plans.verify import ALL_SIDES_SQL, OPEN_PREFIXES, all_topics_tagged
 from ferryline.sources.outputs import JobFolder
-from ferryline.sources.topics import records_once, scan_topic
+from ferryline.sources.topics import LOG_SCHEMA, RECORD_ID, records_once, scan_topic
 
 TARGET_SCHEMA = T.StructType(
     [
@@ -175,6 +175,56 @@ def target_repair_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return actions
 
 
+# ---------------------------------------------------------------- rebuilding lost sources
+
+REBUILT_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("target_topic", T.StringType()), T.StructField("target_offset", T.LongType())])
+REBUILDER = "source_rebuild"
+
+
+def _source_of(topic: str) -> Column:
+    """The source topic whose router prefix a target topic has, or NULL."""
+    return F.coalesce(*[F.when(F.col(topic).startswith(prefix), source) for source, prefix in OPEN_PREFIXES.items()])
+
+
+def rebuild_sources(found: DataFrame, ends: DataFrame) -> DataFrame:
+    """Number the records of target topics as logs of the source topics that they came from.
+
+    A partition's records are ordered by time, target topic and target offset, and numbered from
+    its ``position`` in ``ends`` (``topic, partition, position``), or from 0.  Only record ids and times are
+    sorted; payloads are shuffled once, to meet their new offsets.
+    """
+    ids = records_once(found, ["timestamp"]).select(
+        _source_of("topic").alias("source_topic"), "topic", "partition", "offset", F.unix_micros("timestamp").alias("at_us"), F.lit(1).cast("long").alias("one"))
+    placed = ordered_scan(ids, ["source_topic", "partition"], ["at_us", "topic", "offset"], [Scan("sum", "one", "place")])
+    starts = ends.select(F.col("topic").alias("source_topic"), "partition", "position")
+    placed = join_small(placed, starts, ["source_topic", "partition"], "left").select(
+        *RECORD_ID, "source_topic", (F.coalesce("position", F.lit(0).cast("long")) + F.col("place") - 1).alias("new_offset"))
+    return found.dropDuplicates([*RECORD_ID]).join(placed, [*RECORD_ID]).select(
+        F.col("source_topic").alias("topic"), "partition", F.col("new_offset").alias("offset"), "key", "value", "timestamp", "timestamp_type",
+        F.col("topic").alias("target_topic"), F.col("offset").alias("target_offset"))
+
+
+def source_rebuild_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the source topics as rebuilt from their target topics, and return what ``out_dir`` then holds.
+
+    Records that are there already keep their offsets, so a further run adds only new ones, after them.
+    :func:`rebuilt_log` reads the result as a topic log.
+    """
+    folder = JobFolder(spark, "source_rebuild_job", out_dir)
+    done = folder.committed("log", REBUILT_SCHEMA).select(F.col("target_topic").alias("topic"), "partition", F.col("target_offset").alias("offset"))
+    found = target_log(spark, tables_dir).where(_source_of("topic").isNotNull()).join(done, [*RECORD_ID], "left_anti")
+    if not found.isEmpty():
+        rebuilt = folder.write("log", rebuild_sources(found, folder.positions()))
+        ends = rebuilt.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("position"))
+        folder.commit(ends.select(F.lit(REBUILDER).alias("consumer_id"), "topic", "partition", "position"))
+    return folder.committed("log", REBUILT_SCHEMA).drop("timestamp_type")
+
+
+def rebuilt_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rebuilt source topics in ``out_dir`` as a topic log, which routing jobs read once it is stored as ``source_log``."""
+    return JobFolder(spark, "source_rebuild_job", out_dir).committed("log", REBUILT_SCHEMA).select(*LOG_SCHEMA.names)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 ROUTE_STRICT_JOB_SQL = f"""WITH s AS {SENSOR_DECODED_SQL},
@@ -189,3 +239,8 @@ n AS (SELECT *, sum(w) OVER (PARTITION BY topic, value) AS net,
   row_number() OVER (PARTITION BY topic, value, w ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS k FROM tagged)
 SELECT CASE WHEN w = 1 THEN 'resend' ELSE 'remove' END AS action, topic, "partition", "offset", value
 FROM n WHERE sign(net) = w AND k <= abs(net)"""
+
+SOURCE_REBUILD_JOB_SQL = """WITH r AS (SELECT DISTINCT topic, "partition", "offset", "key", value, "timestamp",
+  CASE WHEN starts_with(topic, 'random') THEN 'sensor_feed' WHEN starts_with(topic, 'lane_') THEN 'ledger_feed' END AS source FROM target_log)
+SELECT source AS topic, "partition", row_number() OVER (PARTITION BY source, "partition" ORDER BY "timestamp", topic, "offset") - 1 AS "offset",
+  "key", value, "timestamp", topic AS target_topic, "offset" AS target_offset FROM r WHERE source IS NOT NULL"""

@@ -404,6 +404,14 @@ WHERE ok AND random_val >= 0"""
 
 WAITING_SQL = f"SELECT topic, value FROM ({RECONCILE_PARITY_SQL})"
 
+# Sent copies whose delivery took, or by now takes, more than ten minutes.
+OVERDUE_SQL = f"""{_SIDES},
+k AS (SELECT *, row_number() OVER (PARTITION BY topic, value, w ORDER BY "timestamp", "partition", "offset") AS k FROM tagged),
+c AS (SELECT greatest((SELECT max("timestamp") FROM source_log), (SELECT max("timestamp") FROM target_log)) AS latest)
+SELECT s.topic, s."partition", s."offset", s."timestamp" AS sent_at, r."timestamp" AS arrived_at
+FROM k s CROSS JOIN c LEFT JOIN k r ON r.w = -1 AND r.topic = s.topic AND r.value = s.value AND r.k = s.k
+WHERE s.w = 1 AND coalesce(r."timestamp", latest) - s."timestamp" > INTERVAL 10 MINUTE"""
+
 ORDER_PRESERVATION_SQL = f"""{ALL_SIDES_SQL},
 u AS (SELECT topic, "partition", w, "offset", value FROM tagged
   QUALIFY count(*) FILTER (WHERE w = 1) OVER (PARTITION BY topic, value) = 1 AND count(*) FILTER (WHERE w = -1) OVER (PARTITION BY topic, value) = 1),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ferryline.plans import audit, metering, routing, runs, verify
+from ferryline.plans import audit, metering, routing, runs, traffic, verify
 from tests.reference import compare
 
 CASES = {
@@ -46,6 +46,11 @@ CASES = {
     "producer_report": (audit.producer_report, audit.PRODUCER_REPORT_SQL),
     "route_strict_job": (runs.route_strict_job, runs.ROUTE_STRICT_JOB_SQL),
     "target_repair_job": (runs.target_repair_job, runs.TARGET_REPAIR_JOB_SQL),
+    "source_rebuild_job": (runs.source_rebuild_job, runs.SOURCE_REBUILD_JOB_SQL),
+    "peak_minutes": (traffic.peak_minutes, traffic.PEAK_MINUTES_SQL),
+    "producer_silences": (traffic.producer_silences, traffic.PRODUCER_SILENCES_SQL),
+    "target_conflicts": (traffic.target_conflicts, traffic.TARGET_CONFLICTS_SQL),
+    "in_flight_report": (metering.in_flight_report, metering.IN_FLIGHT_REPORT_SQL),
     "repeated_records": (audit.repeated_records, audit.REPEATED_RECORDS_SQL),
     "offset_gaps": (audit.offset_gaps, audit.OFFSET_GAPS_SQL),
     "topic_catalog": (audit.topic_catalog, audit.TOPIC_CATALOG_SQL),

@@ -83,3 +83,25 @@ def test_the_last_copies_are_chosen(spark):
     tagged = spark.createDataFrame(rows, "topic string, w int, partition int, offset long, value binary, s long").withColumn("at", F.timestamp_seconds("s"))
     found = {(r["action"], r["offset"]) for r in runs.repairs(tagged).collect()}
     assert found == {("resend", 1), ("resend", 2), ("remove", 1), ("remove", 3)}
+
+
+def test_rebuilt_sources_grow_without_renumbering(spark, tiny, scratch):
+    out, tables = f"{scratch}/out", f"{scratch}/tables"
+    log = routing.target_log(spark, tiny)
+    middle = log.agg(F.timestamp_micros(F.avg(F.unix_micros("timestamp")).cast("long"))).first()[0]
+    log.where(F.col("timestamp") < middle).write.parquet(f"{tables}/target_log.parquet")
+    first = runs.source_rebuild_job(spark, tables, out)
+    before, written = bag(first), files(spark, out)
+    assert bag(runs.source_rebuild_job(spark, tables, out)) == before and files(spark, out) == written
+    log.where(F.col("timestamp") >= middle).write.mode("append").parquet(f"{tables}/target_log.parquet")
+    after = runs.source_rebuild_job(spark, tables, out)
+    assert set(before) < set(bag(after))
+    ends = after.groupBy("topic", "partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"), F.max("offset").alias("m"))
+    assert ends.where("n <> d OR m <> n - 1").count() == 0
+    # The routing job sends the rebuilt records back to the topics where they were found.
+    runs.rebuilt_log(spark, out).write.parquet(f"{tables}/source_log.parquet")
+    spark.read.parquet(f"{tiny}/route_config.parquet").write.parquet(f"{tables}/route_config.parquet")
+    routed = routing.routed_records(spark, tables).select(F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"), F.col("target_topic").alias("routed_to"))
+    same = after.where("topic = 'sensor_feed'").join(routed, ["partition", "offset"]).groupBy((F.col("routed_to") == F.col("target_topic")).alias("same")).count()
+    counts = {r["same"]: r["count"] for r in same.collect()}
+    assert counts[True] > 10 * counts.get(False, 0)

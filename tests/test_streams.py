@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferryline.operators import reconcile as V
-from ferryline.streaming import relay, verify
+from ferryline.streaming import changes, overdue, producers, relay, verify
 from ferryline.streaming.common import run_to_end
 
 
@@ -52,3 +52,39 @@ def test_waiting_payloads_outlive_compaction_and_retries(spark, scratch, monkeyp
     assert bag(verify.pending_table(spark, pending, parity).select("topic", "value")) == bag(expected)
     status = {r["topic"]: r["pending"] for r in verify.current_table(spark, board, verify.BOARD_STATE_SCHEMA).collect()}
     assert status == ({"t": 1, "u": 1} if parity else {"t": 3, "u": 1})
+
+
+def test_overdue_alerts_follow_late_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changes, "COMPACT_EVERY", 2)
+    board = overdue.OverdueBoard(spark, f"{scratch}/board", late_us=600_000_000)
+    # Made-up copies: topic, side, offset, payload, minute; a row without a topic only tells the time.
+    batches = [
+        [("t", 1, 0, b"a", 0), ("t", 1, 1, b"a", 5), ("t", 1, 2, b"b", 0)],
+        [("t", -1, 0, b"a", 12), ("t", -1, 0, b"a", 12)],  # delivers the first copy of a; b is overdue
+        [(None, 1, 9, None, 16)],  # the second copy of a is overdue by now
+        [("t", -1, 1, b"b", 3), ("t", -1, 2, b"a", 17)],  # b arrived in time, as its record shows late
+    ]
+    for i, rows in enumerate(batches):
+        frame = spark.createDataFrame([(t, w, 0, o, v, m * 60) for t, w, o, v, m in rows], "topic string, w int, partition int, offset long, value binary, s long")
+        for _ in range(2):  # every batch runs again, as after a failure
+            board.apply(frame.select("topic", "w", "partition", "offset", "value", F.timestamp_seconds("s").alias("at")), i)
+    alerts = spark.read.parquet(f"{scratch}/board/alerts")
+    assert {(r["v"], r["change"], r["offset"]) for r in alerts.collect()} == {(1, "raised", 0), (1, "raised", 2), (2, "raised", 1), (3, "withdrawn", 2), (3, "closed", 1)}
+    assert alerts.count() == 5
+    minutes = board.overdue().select("offset", (F.unix_seconds("arrived_at") / 60).cast("int")).collect()
+    assert sorted(map(tuple, minutes)) == [(0, 12), (1, 17)]
+
+
+def test_newest_messages_do_not_depend_on_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changes, "COMPACT_EVERY", 2)
+    # Made-up messages: producer, partition, offset, second; ties go to the larger partition, then offset.
+    rows = [(b"", 0, 1, 5), (b"p", 0, 7, 9), (b"p", 1, 2, 9), (b"p", 1, 3, 9), (b"p", 2, 9, 8), (b"", 0, 2, 4)]
+    frames = [spark.createDataFrame([r], "producer binary, partition int, offset long, s long").select(
+        F.lit("t").alias("topic"), "producer", "partition", "offset", F.timestamp_seconds("s").alias("timestamp"),
+        F.lit(1).alias("id"), F.lit(2).alias("random"), F.lit("x").alias("data")) for r in rows]
+    for name, order in (("forth", frames), ("back", frames[::-1])):
+        table = producers.producer_table(spark, f"{scratch}/{name}")
+        for i, frame in enumerate(order):
+            for _ in range(2):
+                table.append(frame, i)
+        assert {(bytes(r["producer"]), r["partition"], r["offset"]) for r in table.read().collect()} == {(b"", 0, 1), (b"p", 1, 3)}
