@@ -19,10 +19,12 @@ compared as bytes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.operators.scan import Scan, ordered_scan
+from ferryline.operators.scan import Scan, materialize, ordered_scan
 
 SENT = 1
 RECEIVED = -1
@@ -85,26 +87,46 @@ def parity_summary(counts: DataFrame, keys: tuple[str, ...] = ("topic",)) -> Dat
     return out.withColumn("verified", F.col("unmatched") == 0)
 
 
+def unmatched_records(tagged: DataFrame) -> DataFrame:
+    """Single records that copy-for-copy reconciliation leaves over, with their ``rank`` among those of their payload.
+
+    ``tagged`` has ``topic, w, partition, offset, value, at``.  Of a payload sent ``s`` and
+    received ``t`` times, the last ``|s - t|`` records of the larger side are chosen, by
+    time, then partition and offset.  Only unmatched payloads are ranked, and the ranking spreads
+    even one payload's copies over many tasks.
+    """
+    hashed = tagged.withColumn("digest", payload_hash("value"))
+    counts = hashed.groupBy("topic", "digest").agg(F.sum("w").alias("net")).where("net <> 0")
+    surplus = hashed.join(counts.withColumnsRenamed({"topic": "t", "digest": "d"}), (F.col("topic") == F.col("t")) & F.col("digest").eqNullSafe(F.col("d")))
+    surplus = surplus.where(F.signum("net") == F.col("w")).select(
+        "topic", "digest", "w", "partition", "offset", "value", "net", (-F.unix_micros("at")).alias("latest"),
+        (-F.col("partition")).alias("p"), (-F.col("offset")).alias("o"), F.lit(1).cast("long").alias("one"))
+    ranked = ordered_scan(surplus, ["topic", "digest"], ["latest", "p", "o"], [Scan("sum", "one", "rank")])
+    return ranked.where(F.col("rank") <= F.abs("net")).select("w", "topic", "partition", "offset", "value", "rank")
+
+
+BLOCKS = 8
+
+
 def one_byte_changes(missing: DataFrame, unexpected: DataFrame) -> DataFrame:
     """Pairs of a missing and an unexpected payload of one topic that differ in exactly one byte.
 
-    Both inputs have ``topic`` and ``value`` plus identifying columns.  A
-    one-byte substitution leaves one half of the payload intact, so the
-    candidates are found by two equi-joins, on the first and on the second
-    half (with topic and length), instead of comparing all pairs.  The
-    surviving pairs are checked byte for byte.
+    Both inputs have ``topic`` and ``value`` plus identifying columns.  Payloads are cut
+    into ``BLOCKS`` blocks, and each is joined on a digest of all its blocks but one: a changed byte
+    leaves the digest without its own block as it was.  So candidates agree outside one
+    block, and are then checked byte for byte.
     """
-    def halves(df: DataFrame, side: str) -> DataFrame:
+    def without_blocks(df: DataFrame, side: str) -> DataFrame:
         base = df.select(*[F.col(c).alias(f"{side}_{c}") for c in df.columns if c != "topic"], "topic")
         v = F.col(f"{side}_value")
         n = F.octet_length(v)
-        cut = F.floor(n / 2).cast("int")
-        first = base.select("*", F.lit(0).alias("part"), n.alias("len"), F.substring(v, F.lit(1), cut).alias("block"))
-        second = base.select("*", F.lit(1).alias("part"), n.alias("len"), F.substring(v, cut + 1, n).alias("block"))
-        return first.unionByName(second)
+        base = base.select("*", n.alias("len"), F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("part"))
+        start, end = [F.floor(n * (F.col("part") + i) / BLOCKS).cast("int") for i in (0, 1)]
+        rest = F.concat(F.substring(v, F.lit(1), start), F.substring(v, end + 1, n))
+        return base.where(end > start).withColumn("block", payload_hash(rest))
 
-    m = halves(missing, "sent")
-    u = halves(unexpected, "received")
+    m = without_blocks(missing, "sent")
+    u = without_blocks(unexpected, "received")
     pairs = m.join(u, ["topic", "part", "len", "block"]).drop("part", "block").distinct()
     sv, rv = F.col("sent_value"), F.col("received_value")
     positions = F.sequence(F.lit(1), F.col("len"))
@@ -119,6 +141,22 @@ def one_byte_changes(missing: DataFrame, unexpected: DataFrame) -> DataFrame:
     ).drop("__diff", "len")
 
 
+def pair_off(pairs: DataFrame, sides: tuple[list[str], list[str]], order: list[str]) -> DataFrame:
+    """Of candidate pairs, those that use each record of either side at most once, the first in ``order`` going first.
+
+    ``order`` has to tell all pairs apart.  In each round, pairs that come first for both of their records are
+    taken, and all others of these records drop out.  The very first pair is always taken, so the rounds end.
+    """
+    rest, taken = materialize(pairs.withColumn("__order", F.struct(*order))), []
+    while not rest.isEmpty():
+        firsts = [rest.groupBy(*side).agg(F.min("__order").alias("__order")).select("__order") for side in sides]
+        taken.append(materialize(rest.join(firsts[0], "__order", "left_semi").join(firsts[1], "__order", "left_semi")))
+        for side in sides:
+            rest = rest.join(taken[-1].select(*side), side, "left_anti")
+        rest = materialize(rest)
+    return reduce(DataFrame.unionByName, taken, rest).select(*pairs.columns)
+
+
 def running_verdict(arrivals: DataFrame) -> DataFrame:
     """Pending messages of the topic after each arrival, and whether it is verified then.
 

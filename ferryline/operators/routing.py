@@ -8,21 +8,14 @@ column, so one query serves any number of target topics.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ferryline.functions.avro import MESSAGE_SCHEMA, RecordSchema, decode_payload, field_text
 from ferryline.functions.text import is_all_digits, topic_name
-
-# Functions of this module run inside tasks (mapInPandas); ship them by
-# value so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ferryline.operators.scan import ROW_BITS, materialize
 
 # Classes of routing_classes(), one per record.
 ROUTED = "routed"
@@ -130,32 +123,17 @@ def partition_by_key(df: DataFrame, n: int, key_col: str = "route_key") -> DataF
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Spread rows over ``n`` tasks so that each gets floor(N/n) or ceil(N/n) rows.
 
-    Each input partition deals its rows round-robin, starting where the
-    partitions before it stopped; the starting points come from per-partition
-    row counts (one row per partition, broadcast).  Rows are then moved with
-    a shuffle that sends each row to the partition of its task number.
+    The rows are stored once with their places, so a repeated task deals them the same way.  Each
+    stored partition deals its rows in turn, starting where the partitions before it stopped; the starting
+    points come from per-partition row counts (one row per partition, broadcast).
     """
     if n < 1:
         raise ValueError("rebalance needs at least one task")
-    pid = "__pid"
-    tagged = df.withColumn(pid, F.spark_partition_id())
-    counts = tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
-    starts = counts.withColumn(
-        "__start",
-        F.coalesce(F.sum("__n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % n,
-    ).select(pid, "__start")
-    joined = tagged.join(F.broadcast(starts), pid)
-    schema = T.StructType(joined.schema.fields + [T.StructField("task", T.IntegerType(), False)])
-
-    def deal(batches):
-        position = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            start = int(pdf["__start"].iloc[0])
-            pdf["task"] = ((start + position + np.arange(len(pdf))) % n).astype("int32")
-            position += len(pdf)
-            yield pdf
-
-    dealt = joined.mapInPandas(deal, schema).drop(pid, "__start")
+    placed = materialize(df.withColumn("__place", F.monotonically_increasing_id()))
+    part = F.shiftright("__place", ROW_BITS).alias("__part")
+    counts = placed.groupBy(part).agg(F.count("*").alias("__n"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
+    row = F.col("__place").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    dealt = placed.select("*", part).join(F.broadcast(starts), "__part").select(*df.columns, ((F.col("__start") + row) % n).cast("int").alias("task"))
     return dealt.repartitionById(n, F.col("task"))

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PLACE, _CHUNK = "__place", "__chunk"
-_CHUNK_BITS = 33  # monotonically_increasing_id() counts rows in the lower 33 bits
+ROW_BITS = 33  # monotonically_increasing_id() counts rows in the lower 33 bits
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], scan
     keys = group + order
     placed = materialize(
         df.repartitionByRange(chunks, *keys).sortWithinPartitions(*keys).withColumn(_PLACE, F.monotonically_increasing_id())
-    ).withColumn(_CHUNK, F.shiftright(_PLACE, _CHUNK_BITS))
+    ).withColumn(_CHUNK, F.shiftright(_PLACE, ROW_BITS))
 
     # Each chunk's last row, and beside each chunk the last row of the one before it.
     last_places = placed.groupBy(_CHUNK).agg(F.max(_PLACE).alias(_PLACE))

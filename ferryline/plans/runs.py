@@ -136,21 +136,8 @@ def route_strict_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- repair
 
 def repairs(tagged: DataFrame) -> DataFrame:
-    """The single records to resend or remove until every payload was received as often as sent.
-
-    ``tagged`` has ``topic, w, partition, offset, value, at``.  Of a payload sent ``s`` and
-    received ``t`` times, the last ``|s - t|`` records of the larger side are chosen, by
-    time, then partition and offset.  Only unmatched payloads are ranked, and the ranking spreads
-    even one payload's copies over many tasks.
-    """
-    hashed = tagged.withColumn("digest", V.payload_hash("value"))
-    counts = hashed.groupBy("topic", "digest").agg(F.sum("w").alias("net")).where("net <> 0")
-    surplus = hashed.join(counts.withColumnsRenamed({"topic": "t", "digest": "d"}), (F.col("topic") == F.col("t")) & F.col("digest").eqNullSafe(F.col("d")))
-    surplus = surplus.where(F.signum("net") == F.col("w")).select(
-        "topic", "digest", "w", "partition", "offset", "value", "net", (-F.unix_micros("at")).alias("latest"),
-        (-F.col("partition")).alias("p"), (-F.col("offset")).alias("o"), F.lit(1).cast("long").alias("one"))
-    ranked = ordered_scan(surplus, ["topic", "digest"], ["latest", "p", "o"], [Scan("sum", "one", "rank")])
-    return ranked.where(F.col("rank") <= F.abs("net")).select(
+    """The records to resend (missing copies) and to remove (surplus ones), so that both sides agree."""
+    return V.unmatched_records(tagged).select(
         F.when(F.col("w") == V.SENT, "resend").otherwise("remove").alias("action"), "topic", "partition", "offset", "value")
 
 

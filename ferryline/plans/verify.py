@@ -17,6 +17,7 @@ from ferryline.functions.text import is_all_digits, status_line, topic_name, utf
 from ferryline.operators import reconcile as V
 from ferryline.operators.joins import join_small
 from ferryline.operators.scan import Scan, ordered_scan
+from ferryline.operators.scan import materialize
 from ferryline.plans.config import RouteSpec
 from ferryline.plans.sql_decode import SENSOR_DECODED_SQL, decoded_sql
 from ferryline.plans.routing import config_routing_keys, main_spec, source_log, target_log, valid_configs
@@ -201,21 +202,16 @@ def altered_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Pairs each corrupted arrival with the source record it most likely came
     from, which tells corruption apart from a loss plus an unrelated arrival.
-    Only payloads left unmatched by copy-for-copy reconciliation take part, of
-    every target topic of both sources.  An arrival gets one source record: of the
-    same partition if there is one, then the earliest.
+    Only records left over by copy-for-copy reconciliation take part, of every target
+    topic of both sources.  Each arrival gets one source record and each source record one arrival:
+    of the same partition if possible, then the earliest.
     """
-    tagged = all_topics_tagged(spark, tables_dir)
-    counts = V.payload_counts(tagged)
-    missing = counts.where(F.col("sent") > F.col("received")).select("topic", "value")
-    unexpected = counts.where(F.col("received") > F.col("sent")).select("topic", "value")
-    sent = tagged.where(F.col("w") == V.SENT).join(missing, ["topic", "value"], "left_semi").select("topic", "partition", "offset", "value")
-    got = tagged.where(F.col("w") == V.RECEIVED).join(unexpected, ["topic", "value"], "left_semi").select("topic", "partition", "offset", "value")
-    pairs = V.one_byte_changes(sent, got)
-    rank = F.struct(F.col("sent_partition") != F.col("received_partition"), "sent_partition", "sent_offset")
-    arrival = ["topic", "received_partition", "received_offset"]
-    best = pairs.groupBy(*arrival).agg(F.min_by(F.struct(*[c for c in pairs.columns if c not in arrival]), rank).alias("pair"))
-    return best.select(*arrival, "pair.*").select(
+    tagged = all_topics_tagged(spark, tables_dir, ("timestamp",)).withColumnRenamed("timestamp", "at")
+    left = materialize(V.unmatched_records(tagged))
+    pairs = V.one_byte_changes(left.where(F.col("w") == V.SENT).drop("w"), left.where(F.col("w") == V.RECEIVED).drop("w"))
+    pairs = pairs.withColumns({"moved": F.col("sent_partition") != F.col("received_partition"), "uneven": F.col("sent_rank") != F.col("received_rank")})
+    sent, received = [["topic", f"{side}_partition", f"{side}_offset"] for side in ("sent", "received")]
+    return V.pair_off(pairs, (sent, received), ["moved", "uneven", *sent, *received]).select(
         "topic",
         F.col("received_partition").alias("partition"),
         F.col("received_offset").alias("offset"),

@@ -90,3 +90,18 @@ def test_one_byte_changes_pairs_only_single_substitutions(spark):
     assert len(pairs) == 1
     p = pairs[0]
     assert (p["sent_offset"], p["received_offset"], p["position"], p["sent_byte"], p["received_byte"]) == (1, 7, 6, "20", "5F")
+
+
+def test_altered_copies_are_paired_one_to_one(spark):
+    # Made-up payloads: two equal ones and a third are lost; each arrival differs in one byte from one or more of them.
+    sent = spark.createDataFrame([("t", 0, 0, b"abcdefghij"), ("t", 0, 1, b"abcdefghij"), ("t", 0, 2, b"xbcdefghij"), ("t", 0, 3, b"a")], "topic string, partition int, offset long, value binary")
+    got = spark.createDataFrame([("t", 0, 0, b"abcdefghiX"), ("t", 0, 1, b"ybcdefghij"), ("t", 0, 2, b"zbcdefghij"), ("t", 0, 3, b"b"), ("t", 0, 4, b"abXXefghij"), ("u", 0, 0, b"a"), ("t", 0, 5, b"")], sent.schema)
+    pairs = V.one_byte_changes(sent, got)
+    found = {(r["sent_offset"], r["received_offset"], r["position"]) for r in pairs.collect()}
+    values = {r["offset"]: bytes(r["value"]) for r in sent.collect()}, {r["offset"]: bytes(r["value"]) for r in got.where("topic = 't'").collect()}
+    differing = {(i, j): [k + 1 for k in range(len(a)) if a[k] != b[k]] for i, a in values[0].items() for j, b in values[1].items() if len(a) == len(b)}
+    assert found == {(*ij, d[0]) for ij, d in differing.items() if len(d) == 1}
+    sides = (["topic", "sent_offset"], ["topic", "received_offset"])
+    single = V.pair_off(pairs, sides, ["sent_offset", "received_offset"])
+    assert sorted((r["sent_offset"], r["received_offset"]) for r in single.collect()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+    assert V.pair_off(pairs.where("false"), sides, ["sent_offset", "received_offset"]).count() == 0
