@@ -2,58 +2,28 @@
 
 The index lists the rarest words of every notice, by how few documents hold them, with
 their places in it.  Where such a word stands in a document, the place that the whole
-notice would have follows, and places that several words agree on are the same.  Each
-is then verified: the key phrase has to stand there word for word, and enough other words.
+notice would have follows.  Only places that several rare words agree on are verified: the key
+phrase has to stand there word for word, and enough other words.  A notice of which ``m`` words may
+be missing has ``m + AGREEING`` words in the index, so enough of them always agree and no place is lost.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline.llm.notices import NOTICES, PHRASES, Notice
 from ferryline.llm.rows import column, packed, table, unpacked
 from ferryline.llm.text import words
 
 
-@dataclass(frozen=True)
-class Notice:
-    """Wording of a licence; ``key`` must stand in it word for word, and ``share`` of all its words in their places."""
-
-    label: str
-    text: str
-    key: str
-    share: float = 0.8
-
-
-def phrase(label: str, text: str) -> Notice:
-    """A notice that has to stand there whole."""
-    return Notice(label, text, text, 1.0)
-
-
-# Short marks of a licence.
-PHRASES = [
-    phrase("cc-by", "cc by"),
-    phrase("gpl", "general public license"),
-    phrase("reserved", "all rights reserved"),
-]
-# First sentences of common licences, as published.
-NOTICES = [
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-           "permission is hereby granted"),
-    Notice("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance",
-           "apache license"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-           "source and binary forms"),
-    Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu",
-           "free software"),
-    Notice("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
-    Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
-]
-ANCHORS = 3  # rarest words of a notice that are looked up
+WORD = re.compile(r"[a-z0-9]+")  # of notices, which are plain ASCII
+AGREEING = 2  # rare words that have to agree on a notice's place
 
 
 def document_counts(docs: DataFrame, vocabulary: list[str], text: str = "text") -> dict[str, int]:
@@ -72,30 +42,30 @@ def find_notices(docs: DataFrame, notices: list[Notice], text: str = "text") ->
     """
     wordings = []
     for notice in notices:
-        all_words, key = notice.text.split(), notice.key.split()
+        all_words, key = WORD.findall(notice.text.lower()), WORD.findall(notice.key.lower())
         key_at = next(i for i in range(len(all_words)) if all_words[i:i + len(key)] == key)
-        wordings.append((all_words, key_at, key, notice.share))
+        wordings.append((all_words, key_at, key, math.ceil(notice.share * len(all_words))))
     counts = document_counts(docs, sorted({w for all_words, *_ in wordings for w in all_words}), text)
     index: dict[str, list[tuple[int, int]]] = {}
-    for number, (all_words, key_at, key, share) in enumerate(wordings):
-        # A word of the key always stands there, so no place is missed.
-        rare = min(range(key_at, key_at + len(key)), key=lambda i: (counts.get(all_words[i], 0), i))
-        others = sorted(range(len(all_words)), key=lambda i: (counts.get(all_words[i], 0), i))[:ANCHORS] if share < 1 else []
-        for at in {rare, *others}:
+    agreeing = []
+    for number, (all_words, _, _, least) in enumerate(wordings):
+        rarest = sorted(range(len(all_words)), key=lambda i: (counts.get(all_words[i], 0), i))[:len(all_words) - least + AGREEING]
+        agreeing.append(min(AGREEING, len(all_words), least))
+        for at in rarest:
             index.setdefault(all_words[at], []).append((number, at))
 
     @F.pandas_udf("array<struct<notice:int,start:int,share:double>>")
     def scan(texts: pd.Series) -> pd.Series:
         def of(found):
             found = list(found)
-            starts = {(number, i - at) for i, w in enumerate(found) if w in index for number, at in index[w]}
+            votes = Counter((i - at, number) for i, w in enumerate(found) if w in index for number, at in index[w])
             places = []
-            for number, start in sorted(starts, key=lambda s: (s[1], s[0])):
-                all_words, key_at, key, share = wordings[number]
+            for start, number in sorted(place for place, n in votes.items() if n >= agreeing[place[1]]):
+                all_words, key_at, key, least = wordings[number]
                 if start + key_at < 0 or found[start + key_at:start + key_at + len(key)] != key:
                     continue
                 same = sum(0 <= start + i < len(found) and found[start + i] == w for i, w in enumerate(all_words))
-                if same >= math.ceil(share * len(all_words)):
+                if same >= least:
                     places.append({"notice": number, "start": start, "share": same / len(all_words)})
             return places
 

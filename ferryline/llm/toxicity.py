@@ -24,7 +24,6 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 STEMS = (6, 5, 4)  # letters of word beginnings that stand in for unknown words
 TOXIC_SHARE = 0.1  # of the words in a toxic passage that are toxic themselves
 LEAST_Z = 3.0
-MOST_TOKENS = 50_000
 LEAST_EVIDENCE, MOST_EVIDENCE = -10.0, 30.0
 REMEMBERED_WORDS = 500_000
 TOXIC_FROM = 0.3
@@ -58,25 +57,26 @@ def segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (start, end, score), for the places and scores of toxic words.
 
     Every other word lowers a segment a little.  Each hit extends the last earlier
-    segment that started lower and ended lower, if there is one.
+    segment that started lower and ended lower, if there is one.  Each segment is linked to the one before it
+    that started lower, so the search passes over any segment once and the scan is linear.
     """
     loss = -math.log(1 - TOXIC_SHARE)
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before it, total after it
+    # Start, end, total before it, total after it, and the last earlier segment that started lower (or -1).
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for at, score in hits:
         before = total - loss * (at - last)
         total, last = before + score, at + 1
-        start = at
-        rest = len(found)
-        while rest:
-            earlier = rest - 1
-            while earlier >= 0 and found[earlier][2] >= before:
-                earlier -= 1
-            if earlier < 0 or found[earlier][3] >= total:
-                break
-            start, before, rest = found[earlier][0], found[earlier][2], earlier
-        found[rest:] = [(start, at + 1, before, total)]
-    return [(start, end, after - before) for start, end, before, after in found]
+        start, rest = at, len(found)
+        earlier = rest - 1
+        while earlier >= 0:
+            if found[earlier][2] < before:
+                if found[earlier][3] >= total:
+                    break
+                start, before, rest = found[earlier][0], found[earlier][2], earlier
+            earlier = found[earlier][4]
+        found[rest:] = [(start, at + 1, before, total, earlier)]
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def evidence(n_words: int, found: list[tuple[int, int, float]]) -> float:
@@ -142,7 +142,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = 10_000
     a1, a0 = F.col("y1") + prior, F.col("y0") + (1 - prior)  # the prior is one document, split as all are
     odds = F.log(a1 / n1) - F.log(a0 / n0)
     marked = counts.where("y1 >= 2").select("token", odds.alias("odds"), (odds / F.sqrt(1 / a1 + 1 / a0)).alias("z"))
-    marked = marked.where(F.col("z") > LEAST_Z).orderBy(F.desc("z"), "token").limit(MOST_TOKENS).collect()
+    marked = marked.where(F.col("z") > LEAST_Z).collect()  # bounded by the sample's words
     model = ToxicityModel({r["token"]: math.log(1 - TOXIC_SHARE + TOXIC_SHARE * math.exp(r["odds"])) for r in marked})
 
     seen = np.array(toxic_passages(sample, model).select("evidence", "toxic").collect(), float).reshape(-1, 2)
