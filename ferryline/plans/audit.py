@@ -45,8 +45,9 @@ def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Offsets per block in offset_gaps.  Offsets are unique within a partition,
-# so a block never holds more rows than this, however hot the partition.
-OFFSET_BLOCK = 1 << 20
+# so a block never holds more records than this, however hot the partition.
+OFFSET_BLOCK = 1 << 17
+ROWS_PER_TASK = 1 << 20
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -54,15 +55,17 @@ def offset_gaps(spark: SparkSession, tables_dir: str, block: int = OFFSET_BLOCK)
 
     Offsets are cut into blocks of ``block`` consecutive values.  Inside a
     block, a hole lies between an offset and the previous present one; a
-    window per block finds it, and since offsets are unique a block holds at
-    most ``block`` rows, so one busy partition is spread over many tasks.
+    window per block finds it, so one busy partition is spread over many tasks.
+    A stored copy follows its own offset and so never shows a hole.
     Holes across block edges come from a summary of one row per block
     (its smallest and largest offset); a partition whose first offset is
-    above 0 has a leading hole.  The log is read once and shuffled once.
+    above 0 has a leading hole.  The log is shuffled once, over tasks whose number
+    follows its rows: sizes after compression say little here, as offsets compress very well.
     """
     part = ["log", "topic", "partition"]
     logs = _both_logs(spark, tables_dir).select(*part, "offset", F.floor(F.col("offset") / block).alias("block"))
-    present = logs.repartition(*part, "block").distinct()
+    tasks = max(spark.sparkContext.defaultParallelism, logs.count() // ROWS_PER_TASK + 1)
+    present = logs.repartition(tasks, *part, "block")
     in_block = Window.partitionBy(*part, "block").orderBy("offset")
     prev = present.withColumn("prev", F.lag("offset").over(in_block))
     inner = prev.where(F.col("offset") - F.col("prev") > 1).select(

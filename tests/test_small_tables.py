@@ -182,6 +182,13 @@ def test_offset_gaps(spark, tables, block):
     assert expected[("source_log", "sensor_feed", 1, 0, 1)] == 1
 
 
+def test_offset_gaps_tasks_follow_the_rows(spark, tables, monkeypatch):
+    d, source, target = tables
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 1)
+    plan = audit.offset_gaps(spark, d)._jdf.queryExecution().toString()
+    assert f"{max(len(source) + len(target) + 1, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan
+
+
 def test_repeated_records(spark, tables):
     d, source, target = tables
     expected = Counter()
