@@ -102,7 +102,8 @@ def unmatched_records(tagged: DataFrame) -> DataFrame:
         "topic", "digest", "w", "partition", "offset", "value", "net", (-F.unix_micros("at")).alias("latest"),
         (-F.col("partition")).alias("p"), (-F.col("offset")).alias("o"), F.lit(1).cast("long").alias("one"))
     ranked = ordered_scan(surplus, ["topic", "digest"], ["latest", "p", "o"], [Scan("sum", "one", "rank")])
-    return ranked.where(F.col("rank") <= F.abs("net")).select("w", "topic", "partition", "offset", "value", "rank")
+    return ranked.where(F.col("rank") <= F.abs("net")).select(
+        "w", "topic", "partition", "offset", "value", F.timestamp_micros(-F.col("latest")).alias("at"), "rank")
 
 
 BLOCKS = 8

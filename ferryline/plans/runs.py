@@ -138,7 +138,7 @@ def route_strict_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def repairs(tagged: DataFrame) -> DataFrame:
     """The records to resend (missing copies) and to remove (surplus ones), so that both sides agree."""
     return V.unmatched_records(tagged).select(
-        F.when(F.col("w") == V.SENT, "resend").otherwise("remove").alias("action"), "topic", "partition", "offset", "value")
+        F.when(F.col("w") == V.SENT, "resend").otherwise("remove").alias("action"), "topic", "partition", "offset", "value", "at")
 
 
 def target_repair_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,16 +150,15 @@ def target_repair_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     folder = JobFolder(spark, "target_repair_job", out_dir)
     tagged = all_topics_tagged(spark, tables_dir, ("timestamp",)).withColumnRenamed("timestamp", "at")
     actions = folder.write("actions", repairs(tagged))
-    received = tagged.where(F.col("w") == V.RECEIVED).drop("w")
+    received = target_log(spark, tables_dir).withColumnRenamed("timestamp", "at").dropDuplicates([*RECORD_ID])  # lies as the next join needs it
     removed = actions.where("action = 'remove'").select("topic", "partition", "offset")
     kept = received.join(removed, ["topic", "partition", "offset"], "left_anti").select("topic", "partition", "offset", "value", "at", F.lit(False).alias("resent"))
-    sent = tagged.where(F.col("w") == V.SENT).drop("w", "value")
-    again = actions.where("action = 'resend'").join(sent, ["topic", "partition", "offset"]).select(
-        "topic", "partition", "offset", "value", "at", F.lit(True).alias("resent"))
+    again = actions.where("action = 'resend'").select("topic", "partition", "offset", "value", "at", F.lit(True).alias("resent"))
     repaired = folder.write("repaired", kept.unionByName(again))
-    after = V.tag_sides(tagged.where(F.col("w") == V.SENT), repaired)
-    folder.write("status", V.multiset_summary(V.payload_counts(after.withColumn("value", V.payload_hash("value")))))
-    return actions
+    sent = all_topics_tagged(spark, tables_dir, digests=True).where(F.col("w") == V.SENT)
+    after = V.tag_sides(sent, repaired.withColumn("value", V.payload_hash("value")))
+    folder.write("status", V.multiset_summary(V.payload_counts(after)))
+    return actions.drop("at")
 
 
 # ---------------------------------------------------------------- rebuilding lost sources

@@ -22,7 +22,7 @@ from ferryline.plans.config import RouteSpec
 from ferryline.plans.sql_decode import SENSOR_DECODED_SQL, decoded_sql
 from ferryline.plans.routing import config_routing_keys, main_spec, source_log, target_log, valid_configs
 from ferryline.sources.outputs import JobFolder
-from ferryline.sources.topics import read_targets, records_once
+from ferryline.sources.topics import RECORD_ID, read_targets, records_once
 
 # Open routing of both source topics: the prefix each one routes to.
 OPEN_PREFIXES = {"sensor_feed": "random", "ledger_feed": "lane_"}
@@ -137,17 +137,22 @@ def verify_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def all_topics_tagged(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
-    """Both source topics routed openly with the digit check, against the whole target log."""
+def all_topics_tagged(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = (), digests: bool = False) -> DataFrame:
+    """Both source topics routed openly with the digit check, against the whole target log.
+
+    With ``digests``, ``value`` is the payload's digest, taken before stored copies are removed, so that
+    no payload is shuffled.
+    """
+    payload = V.payload_hash("value") if digests else F.col("value")
     log = source_log(spark, tables_dir).where(F.col("topic").isin(list(OPEN_PREFIXES)))
-    dec = decode_payload(records_once(log, ["value", *columns])).where("ok")
+    dec = decode_payload(log.select(*RECORD_ID, "value", *columns)).where("ok")
     key = F.col("random").cast("string")
     prefix = F.lit(None).cast("string")
     for topic, p in OPEN_PREFIXES.items():
         prefix = F.when(F.col("topic") == topic, F.lit(p)).otherwise(prefix)
-    sent = dec.where(is_all_digits(key)).select(topic_name(prefix, key).alias("topic"), "partition", "offset", "value", *columns)
-    received = records_once(target_log(spark, tables_dir), ["value", *columns])
-    return V.tag_sides(sent, received, columns)
+    sent = dec.where(is_all_digits(key)).select(topic_name(prefix, key).alias("topic"), "partition", "offset", payload.alias("value"), *columns)
+    received = target_log(spark, tables_dir).select(*RECORD_ID, payload.alias("value"), *columns)
+    return V.tag_sides(records_once(sent, ["value", *columns]), records_once(received, ["value", *columns]), columns)
 
 
 def verify_all_topics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -77,6 +77,11 @@ def test_repaired_topics_verify(spark, tiny, scratch):
     assert runs.repairs(V.tag_sides(sent, repaired, ("at",))).count() == 0
 
 
+def test_digests_stand_for_payloads(spark, tiny):
+    payloads = verify.all_topics_tagged(spark, tiny)
+    assert bag(verify.all_topics_tagged(spark, tiny, digests=True)) == bag(payloads.withColumn("value", V.payload_hash("value")))
+
+
 def test_the_last_copies_are_chosen(spark):
     # Made up for the test: payload a was sent three times and received once, b the other way round.
     rows = [("t", w, 0, o, p, at) for w, o, p, at in [(1, 0, b"a", 5), (1, 1, b"a", 9), (1, 2, b"a", 9), (-1, 0, b"a", 1), (1, 3, b"b", 1), (-1, 1, b"b", 7), (-1, 2, b"b", 3), (-1, 3, None, 3)]]
