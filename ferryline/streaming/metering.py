@@ -26,6 +26,7 @@ from ferryline.streaming.common import (
     read_probe_stream,
     records_once_stream,
     write_batch,
+    write_routed,
     write_version,
 )
 
@@ -75,7 +76,7 @@ def start_live_measure(spark: SparkSession, source_path: str, routed_path: str,
             F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "value", "target_topic"
         ).persist()
         try:
-            write_batch(routed, routed_path, batch_id, ("target_topic",))
+            write_routed(routed, routed_path, batch_id)
             written_at = time.time()
             totals = routed.agg(F.count(F.lit(1)).alias("m"), F.sum(F.octet_length("value")).alias("b")).first()
         finally:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ferryline.operators import reconcile as V
 from ferryline.streaming import changes, overdue, producers, relay, verify
-from ferryline.streaming.common import run_to_end
+from ferryline.streaming.common import run_to_end, write_routed
 
 
 def bag(df):
@@ -88,3 +88,11 @@ def test_newest_messages_do_not_depend_on_order(spark, scratch, monkeypatch):
             for _ in range(2):
                 table.append(frame, i)
         assert {(bytes(r["producer"]), r["partition"], r["offset"]) for r in table.read().collect()} == {(b"", 0, 1), (b"p", 1, 3)}
+
+
+def test_routed_topics_have_few_files(spark, scratch):
+    rows = spark.range(0, 400, 1, 8).select(F.col("id").alias("src_offset"), F.concat(F.lit("t"), F.col("id") % 3).alias("target_topic"))
+    write_routed(rows, scratch, 0)
+    written = spark.read.parquet(f"{scratch}/batch=0")
+    assert bag(written.select(*rows.columns)) == bag(rows)
+    assert len(written.inputFiles()) == 3
