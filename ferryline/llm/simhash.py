@@ -12,6 +12,8 @@ that share such a key are compared in full.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ MOST_BITS = 4
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit, bits
 GOLAY_GENERATOR = 0b101011100011
 HASHES_AT_ONCE = 1 << 18
+PRINTS_AT_ONCE = 1000  # each has up to 126 keys
 
 
 def _syndrome(word: np.ndarray) -> np.ndarray:
@@ -36,6 +39,7 @@ def _syndrome(word: np.ndarray) -> np.ndarray:
     return word
 
 
+@cache
 def _errors_by_syndrome() -> np.ndarray:
     """For each syndrome the error patterns of at most four bits, the smallest first, -1 where there are fewer."""
     found: list[list[int]] = [[] for _ in range(1 << 11)]
@@ -85,6 +89,27 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
     return split.select("doc_id", majority(hashes).alias("fingerprint"))
 
 
+def key_frames(prints: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The rows of ``candidate_keys`` for some fingerprints, few at a time."""
+    def frame(kind: int, key: np.ndarray, fingerprint: np.ndarray, asks: bool) -> pd.DataFrame:
+        return pd.DataFrame({"kind": np.full(len(key), kind, np.int8), "key": key, "fingerprint": fingerprint, "asks": asks})
+
+    for start in range(0, len(prints), PRINTS_AT_ONCE):
+        own = prints[start:start + PRINTS_AT_ONCE]
+        parts = [(own >> first) & ((1 << bits) - 1) for first, bits in SEGMENTS]
+        near = [near_codewords(p) for p in parts]
+        for n, (i, j) in enumerate(itertools.combinations(range(3), 2)):
+            both = (near[i][:, :, None] << 12 | near[j][:, None, :]).reshape(len(own), 36)
+            real = ((near[i] >= 0)[:, :, None] & (near[j] >= 0)[:, None, :]).reshape(len(own), 36)
+            at, which = np.nonzero(real)
+            yield frame(n, both[at, which], own[at], True)
+            yield frame(n, both[:, 0], own, False)
+        for i, cut in itertools.product(range(3), range(3)):
+            piece = (parts[(i + 1) % 3] >> (7 * cut)) & (127 if cut < 2 else 255)
+            for asks in (True, False):
+                yield frame(3 + 3 * i + cut, parts[i] << 8 | piece, own, asks)
+
+
 def candidate_keys(prints: DataFrame) -> DataFrame:
     """Keys under which near fingerprints meet: ``kind``, ``key``, ``fingerprint``, ``asks``.
 
@@ -92,22 +117,7 @@ def candidate_keys(prints: DataFrame) -> DataFrame:
     """
     def keys(batches):
         for batch in batches:
-            own = batch["fingerprint"].to_numpy(np.int64)
-            parts = [(own >> first) & ((1 << bits) - 1) for first, bits in SEGMENTS]
-            near = [near_codewords(p) for p in parts]
-            rows = []
-            for n, (i, j) in enumerate(itertools.combinations(range(3), 2)):
-                both = (near[i][:, :, None] << 12 | near[j][:, None, :]).reshape(len(own), 36)
-                real = ((near[i] >= 0)[:, :, None] & (near[j] >= 0)[:, None, :]).reshape(len(own), 36)
-                at, which = np.nonzero(real)
-                rows.append((n, both[at, which], own[at], True))
-                rows.append((n, both[:, 0], own, False))
-            for i, cut in itertools.product(range(3), range(3)):
-                piece = (parts[(i + 1) % 3] >> (7 * cut)) & (127 if cut < 2 else 255)
-                for asks in (True, False):
-                    rows.append((3 + 3 * i + cut, parts[i] << 8 | piece, own, asks))
-            for n, key, value, asks in rows:
-                yield pd.DataFrame({"kind": np.full(len(key), n, np.int8), "key": key, "fingerprint": value, "asks": asks})
+            yield from key_frames(batch["fingerprint"].to_numpy(np.int64))
 
     return prints.select("fingerprint").mapInPandas(keys, "kind tinyint, key bigint, fingerprint bigint, asks boolean")
 
