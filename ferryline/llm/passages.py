@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferryline.llm.rows import column, table, written
@@ -197,18 +197,20 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def with_first(keys: DataFrame) -> DataFrame:
         """Each place of a key that several documents hold, with its first place in the first of them."""
-        first = keys.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id <> last")
-        return keys.join(written(first.select("key", F.col("first.id").alias("other"), F.col("first.at").alias("other_at"))), "key")
+        same = Window.partitionBy("key")
+        first, last = F.min(F.struct("id", "at")).over(same), F.max("id").over(same)
+        held = keys.select("key", "id", "at", first.alias("first"), last.alias("last")).where("first.id <> last")
+        return held.select("key", "id", "at", F.col("first.id").alias("other"), F.col("first.at").alias("other_at"))
 
     placed_type = f"id {id_type}, key bigint, at int"
     hashed = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
-    hits = written(with_first(written(texts.select("id", hashed.alias("words")).mapInPandas(of_texts, placed_type))))
+    hits = written(with_first(texts.select("id", hashed.alias("words")).mapInPandas(of_texts, placed_type)))
 
     # Texts of the documents concerned, each sent to where its chains are.
     shared = hits.groupBy("id").agg(F.collect_set("key").alias("shared"))
     wanted = written(texts.join(shared, "id").groupBy("id").agg(F.max("text").alias("text"), F.first("shared").alias("shared")))
 
-    windows = written(wanted.select("id", hashed.alias("words"), "shared").mapInPandas(of_windows, placed_type))
+    windows = wanted.select("id", hashed.alias("words"), "shared").mapInPandas(of_windows, placed_type)
     runs = with_first(windows).where("id > other").groupBy("id", "other", F.expr("at - other_at"), F.expr(f"at div {MATCH_SPACING}"))
     ends = runs.agg(F.min(F.struct("at", "other_at")).alias("from"), F.max(F.struct("at", "other_at")).alias("to"))
     matches = hits.where("id > other").select("id", "other", "at", "other_at").union(
@@ -233,9 +235,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         return start.alias(f"{place}_from"), F.slice(F.col(place), start + 1, last - start + SEED_WORDS + MARGIN).alias(place)
 
     short = F.transform(words(F.col("text")), lambda w: F.hash(w))
-    here = wanted.select("id", short.alias("here"))
+    # Renamed alike, so that Spark shuffles these words once for both.
+    here = wanted.select(F.col("id").alias("this"), short.alias("here"))
     there = wanted.select(F.col("id").alias("other"), short.alias("there"))
-    cut = found.join(here, "id").select("id", "other", "chain", *stretch("here"))
+    cut = found.join(here, F.col("id") == F.col("this")).select("id", "other", "chain", *stretch("here"))
     cut = cut.join(there, "other").select("id", "other", "chain", "here_from", "here", *stretch("there"))
 
     def aligned(batches):
