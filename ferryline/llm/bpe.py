@@ -119,6 +119,13 @@ class ChunkEncoder:
         return self.encoder.library.decode(numbers, skip_special_tokens=False)
 
 
+def _frames(encoder: ChunkEncoder, texts: pd.Series, names: list[str], result: Callable[[bytes, str], tuple]) -> Iterator[pd.DataFrame]:
+    """The results of a batch, given back a few texts at a time, so that a worker never holds those of all."""
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        encoded = encoder.encode(texts.iloc[i:i + TEXTS_AT_ONCE].fillna("").tolist())
+        yield pd.DataFrame([result(ids, encoder.decode(ids)) for ids in encoded], columns=names)
+
+
 def _per_text(text: Column, vocabulary: Vocabulary, schema: str, result: Callable[[bytes, str], tuple]) -> Column:
     """Encode and decode every text once; ``result`` makes the fields of ``schema`` of its ids and its decoded text."""
     names = [field.split()[0] for field in schema.split(", ")]
@@ -127,10 +134,7 @@ def _per_text(text: Column, vocabulary: Vocabulary, schema: str, result: Callabl
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = ChunkEncoder(vocabulary.encoder())  # what it remembers ends with the task
         for texts in batches:
-            rows = []
-            for i in range(0, len(texts), TEXTS_AT_ONCE):
-                rows += [result(ids, encoder.decode(ids)) for ids in encoder.encode(texts.iloc[i:i + TEXTS_AT_ONCE].fillna("").tolist())]
-            yield pd.DataFrame(rows, columns=names)
+            yield from _frames(encoder, texts, names, result)
 
     return encode(text)
 
