@@ -1,125 +1,86 @@
-"""BPE encoding and decoding that encodes repeated chunks of text once.
+"""BPE encoding and decoding that encodes repeated words once.
 
-A rolling hash cuts texts where their content says so, so passages that several
-documents share fall into the same chunks wherever they stand.  A task encodes each
-different chunk once, and leaves its first and last two words open.  Around a cut the
-open words of both chunks are put together and encoded anew.  The join holds if the outer
-words then have the tokens that they have by themselves; if not, the whole text is encoded.
+A task remembers the token ids of the words that it has met, and puts those of a text together.
+Where a vocabulary has no tokens for white space, words are told apart without it, and a
+comma or full stop behind a word is encoded by itself, so there are fewer different words.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.llm.rows import column, packed, table, unpacked
-from ferryline.llm.vocabulary import Encoder, Vocabulary, read_vocabulary
+from ferryline.llm.vocabulary import BARE_WORD, Encoder, Vocabulary, marks_apart, read_vocabulary
 
-MEAN_CHUNK, LEAST_CHUNK = 512, 64  # characters
-KEPT_BYTES = 100_000_000  # of chunks and words that a task remembers
+LONG_TEXT, WORDS_AT_ONCE = 1_000_000, 100_000  # characters, words
+KEPT_BYTES = 60_000_000  # of words that a task remembers
+WORD_BYTES = 180  # that a remembered word takes besides its characters and ids
 TEXTS_AT_ONCE = 250  # so that a worker holds few texts as Python objects
-
-
-def chunk_ends(text: str) -> list[int]:
-    """Ends of the chunks of a text, chosen by a hash of the eight characters before each."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    if len(codes) <= LEAST_CHUNK:
-        return [len(codes)]
-    rolled = codes * np.uint32(0x9E3779B1)
-    for width in (1, 2, 4):
-        rolled = rolled[:-width] * np.uint32(0x85EBCA6B) + (rolled[width:] ^ (rolled[width:] >> np.uint32(15)))
-    places, ends, last = np.nonzero(rolled >> np.uint32(16) & np.uint32(MEAN_CHUNK - 1) == 0)[0] + 8, [], 0
-    for place in places.tolist():
-        if place - last >= LEAST_CHUNK:
-            ends.append(last := place)
-    return ends if ends and ends[-1] == len(codes) else [*ends, len(codes)]
-
-
-class Chunk(NamedTuple):
-    """An encoded chunk: token ids (32-bit) between two open words on each side."""
-
-    head: tuple[str, str]
-    inner: bytes
-    tail: tuple[str, str]
+ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
 
 
 class ChunkEncoder:
-    """Encodes texts as the tokenizer does, and remembers chunks and words within bounds."""
+    """Encodes texts as the tokenizer does, chunk by chunk, and remembers words within bounds."""
 
     def __init__(self, encoder: Encoder):
         self.encoder = encoder
-        self.chunks: dict[str, Chunk | None] = {}
+        self.word = BARE_WORD if encoder.bare else encoder.word
         self.words: dict[str, bytes] = {}
-        self.chunk_bytes = self.word_bytes = 0
+        self.earlier: dict[str, bytes] = {}  # forgotten next, but for the words that are met again
+        self.word_bytes = 0
+
+    def _remember(self, words: dict[str, bytes]) -> None:
+        self.words.update(words)
+        self.word_bytes += WORD_BYTES * len(words) + sum(map(len, words)) + sum(map(len, words.values()))
+
+    def _encode_new(self, words: set[str]) -> None:
+        known = {word: self.earlier[word] for word in words if word in self.earlier}
+        new = [word for word in words if word not in known]
+        ids = [np.array(i, "<u4").tobytes() for i in self.encoder.encode_words(new)]
+        self._remember(known | dict(zip(new, ids, strict=True)))
 
     def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.words]
-        ids = [np.asarray(i, "<u4").tobytes() for i in self.encoder.encode_words(new)]
-        self.words.update(zip(new, ids, strict=True))
-        self.word_bytes += 150 * len(new) + sum(map(len, new)) + sum(map(len, ids))
-
-    def _learn_chunks(self, chunks: set[str]) -> None:
-        words = {c: self.encoder.word.findall(c) for c in chunks if c not in self.chunks}
-        self._learn({w for cut in words.values() for w in cut[1:-1]})
-        for chunk, cut in words.items():
-            if len(cut) < 5:
-                self.chunks[chunk] = None  # part of the joins around it
-                continue
-            inner = b"".join([self.words[w] for w in cut[2:-2]])
-            self.chunks[chunk] = Chunk((cut[0], cut[1]), inner, (cut[-2], cut[-1]))
-            self.chunk_bytes += 500 + 4 * len(chunk) + len(inner)
+        """Encode words that are not known yet; marks behind a word are encoded by themselves if they may be."""
+        if not self.encoder.bare:
+            return self._encode_new(words)
+        parts = {word: marks_apart(word) for word in words}
+        self._encode_new({part for cut in parts.values() for part in cut if part not in self.words})
+        self._remember({word: self.words[cut[0]] + self.words[cut[1]] for word, cut in parts.items() if len(cut) == 2})
+
+    def _chunks(self, text: str) -> Iterable[Sequence[str]]:
+        """The words of a text; those of a long one come a part at a time."""
+        if len(text) <= LONG_TEXT:
+            return [self.word.findall(text)]
+        return batched((found[self.word.groups] or "" for found in self.word.finditer(text)), WORDS_AT_ONCE)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian 32-bit integers."""
-        if self.chunk_bytes + self.word_bytes > KEPT_BYTES:
-            self.chunks, self.words, self.chunk_bytes, self.word_bytes = {}, {}, 0, 0
-        cut = []
-        for text in texts:
-            text = " " + text if self.encoder.sentencepiece and text else text
-            ends = chunk_ends(text)
-            cut.append([text[a:b] for a, b in zip([0, *ends], ends, strict=False)])
-        self._learn_chunks({c for chunks in cut for c in chunks})
-
-        # Each text as joins with encoded chunks between them.  A join is its text, and the
-        # outer words that must keep their tokens: the last whole word before it, and the first after it.
-        joined = []
-        for chunks in cut:
-            parts, before, opened = [], "", []
-            for chunk in chunks:
-                if (known := self.chunks[chunk]) is None:
-                    opened.append(chunk)
-                else:
-                    parts.append((before, "".join([*opened, *known.head]), known.head[1], known.inner))
-                    before, opened = known.tail[0], list(known.tail)
-            joined.append([*parts, (before, "".join(opened), "", b"")])
-        joins = list({join for parts in joined for _, join, _, _ in parts})
-        ids = {join: np.asarray(i, "<u4").tobytes() for join, i in zip(joins, self.encoder.encode_words(joins), strict=True)}
-
         results = []
-        for text, parts in zip(texts, joined, strict=True):
-            holds = all((not before or ids[join].startswith(self.words[before])) and (not after or ids[join].endswith(self.words[after]))
-                        for before, join, after, _ in parts)
-            if holds:
-                results.append(b"".join([ids_ for _, join, _, inner in parts for ids_ in (ids[join], inner)]))
-            else:
-                results.append(np.asarray(self.encoder.encode([text])[0], "<u4").tobytes())
+        for text in texts:
+            ids = []
+            for words in self._chunks(" " + text if self.encoder.sentencepiece and text else text):
+                if self.word_bytes > KEPT_BYTES / 2:
+                    self.earlier, self.words, self.word_bytes = self.words, {}, 0
+                if new := set(words).difference(self.words):
+                    self._learn(new)
+                ids.append(b"".join(map(self.words.__getitem__, words)))
+            results.append(b"".join(ids))
         return results
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids, special tokens included."""
-        numbers = np.frombuffer(ids, "<u4").tolist()
-        if self.encoder.sentencepiece:
-            return self.encoder.library.decode(numbers)
-        return self.encoder.library.decode(numbers, skip_special_tokens=False)
+        return self.encoder.decode(np.frombuffer(ids, "<u4"))
 
 
-def _frames(encoder: ChunkEncoder, texts: pd.Series, names: list[str], result: Callable[[bytes, str], tuple]) -> Iterator[pd.DataFrame]:
+def _frames(encoder: ChunkEncoder, texts: pd.Series, names: Sequence[str], result: Callable[[bytes, str], tuple]) -> Iterator[pd.DataFrame]:
     """The results of a batch, given back a few texts at a time, so that a worker never holds those of all."""
     for i in range(0, len(texts), TEXTS_AT_ONCE):
         encoded = encoder.encode(texts.iloc[i:i + TEXTS_AT_ONCE].fillna("").tolist())
@@ -128,13 +89,15 @@ def _frames(encoder: ChunkEncoder, texts: pd.Series, names: list[str], result: C
 
 def _per_text(text: Column, vocabulary: Vocabulary, schema: str, result: Callable[[bytes, str], tuple]) -> Column:
     """Encode and decode every text once; ``result`` makes the fields of ``schema`` of its ids and its decoded text."""
-    names = [field.split()[0] for field in schema.split(", ")]
+    names, types = zip(*[(field.split()[0], ARROW_TYPES[field.split()[1]]) for field in schema.split(", ")], strict=True)
 
-    @F.pandas_udf(schema)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(schema)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = ChunkEncoder(vocabulary.encoder())  # what it remembers ends with the task
         for texts in batches:
-            yield from _frames(encoder, texts, names, result)
+            for i in range(0, len(texts), TEXTS_AT_ONCE):  # only these become Python objects
+                for found in _frames(encoder, texts.slice(i, TEXTS_AT_ONCE).to_pandas(), names, result):
+                    yield pa.StructArray.from_arrays([pa.array(found[n], t) for n, t in zip(names, types, strict=True)], names)
 
     return encode(text)
 

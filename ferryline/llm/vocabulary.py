@@ -19,11 +19,22 @@ import numpy as np
 
 # A word with the white space before it.  There is no cut behind other kinds of white space.
 WORD = re.compile(r"[ \t\r\n]*[^ \t\r\n]+(?:(?<=\s)[ \t\r\n]+[^ \t\r\n]*)*|[ \t\r\n]+")
+# The same words without the white space before them.
+BARE_WORD = re.compile(r"[ \t\r\n]*([^ \t\r\n]+(?:(?<=\s)[ \t\r\n]+[^ \t\r\n]*)*)|[ \t\r\n]+")
+MARKS = ".,;:!?"
+MARKED = re.compile(rf"[A-Za-z][{MARKS}]")
 SPACED_WORD = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*| +")  # the same, cut at spaces only
+MARKED_PROBE = "\nA.b, it's; Été: no!? e.g.\tx,y "
 PROBE = "Two  words,\n\tit's 31 Été — …\r\n中文 x　y  end "
 SPACE_PIECE = "▁"
 
 
+def marks_apart(word: str) -> tuple[str, ...]:
+    """A word that ends in a letter and marks, as two parts; any other word as it is."""
+    stem = word.rstrip(MARKS)
+    return (stem, word[len(stem):]) if len(stem) < len(word) and MARKED.match(word, len(stem) - 1) else (word,)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The content of a tokenizer file; small enough to travel with a task."""
@@ -61,6 +72,21 @@ class Encoder:
             self.word = WORD
         if [i for ids in self.encode_words(self.words(PROBE)) for i in ids] != self.encode([PROBE])[0]:
             raise ValueError("tokens of this vocabulary reach over white space")
+        self.bare, self.pieces = self._bare(), self._pieces()
+
+    def _bare(self) -> bool:
+        """Whether white space leaves no trace in the tokens, and no token reaches from a letter to a mark behind it."""
+        if self.sentencepiece or any(map(MARKED.search, self.library.get_vocab())):
+            return False
+        parts = [p for word in BARE_WORD.findall(PROBE + MARKED_PROBE) for p in marks_apart(word)]
+        return [i for ids in self.encode(parts) for i in ids] == self.encode([PROBE + MARKED_PROBE])[0]
+
+    def _pieces(self) -> np.ndarray | None:
+        """The text of each token id, if the library only puts spaces between them."""
+        if self.sentencepiece or self.library.decoder is not None:
+            return None
+        size = max(self.library.get_vocab().values()) + 1
+        return np.array([self.library.decode([i], skip_special_tokens=False) for i in range(size)], object)
 
     def words(self, text: str) -> list[str]:
         """The words of a text, which can be encoded by themselves."""
@@ -81,6 +107,14 @@ class Encoder:
         ids = self.encode([w[1:] for w in words])
         return [i if w != " " else [self.library.piece_to_id(SPACE_PIECE)] for w, i in zip(words, ids, strict=True)]
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids, special tokens included."""
+        if self.pieces is not None:
+            return " ".join(self.pieces[ids].tolist())
+        if self.sentencepiece:
+            return self.library.decode(ids.tolist())
+        return self.library.decode(ids.tolist(), skip_special_tokens=False)
+
     def places(self, text: str) -> list[tuple[int, int]]:
         """First and last place of each token in the text, the last one exclusive."""
         if self.sentencepiece:
