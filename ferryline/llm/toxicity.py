@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,10 @@ STEMS = (6, 5, 4)  # letters of word beginnings that stand in for unknown words
 TOXIC_SHARE = 0.1  # of the words in a toxic passage that are toxic themselves
 LEAST_Z = 3.0
 LEAST_EVIDENCE, MOST_EVIDENCE = -10.0, 30.0
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 50_000  # the first ones met, so the frequent ones are among them
 TOXIC_FROM = 0.3
+PASSAGE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
+FOUND = pa.struct([("evidence", pa.float64()), ("passages", pa.list_(PASSAGE))])
 
 
 @dataclass(frozen=True)
@@ -95,15 +98,15 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     words from 0.  A null or empty text has no passages and the lowest evidence,
     not an empty score.  Existing columns of those names are replaced.
     """
-    @F.pandas_udf("evidence double, passages array<struct<start:int,end:int,score:double>>")
-    def scan(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("evidence double, passages array<struct<start:int,end:int,score:double>>")
+    def scan(texts: pa.Array) -> pa.Array:
         scores, rows = _WordScores(model.scores), []
-        for text in texts:
-            words = WORD.findall((text or "").lower())
+        for text in texts:  # one at a time becomes a Python object
+            words = WORD.findall((text.as_py() or "").lower())
             found = segments([(i, s) for i, s in enumerate(map(scores.__getitem__, words)) if s])
             passages = [{"start": a, "end": b, "score": s} for a, b, s in found if s > math.log(len(words) + 1)]
-            rows.append((evidence(len(words), found), passages))
-        return pd.DataFrame(rows, columns=["evidence", "passages"])
+            rows.append({"evidence": evidence(len(words), found), "passages": passages})
+        return pa.array(rows, FOUND)
 
     scanned = packed(docs, found=scan(column(text)))
     odds = F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * F.col("found.evidence")))
